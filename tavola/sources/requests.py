@@ -45,14 +45,18 @@ def commands(t: Tables, kind: str | None = None) -> DataFrame:
     """Distinct requests with `kind`, `target_id` and the parsed body `v`.
 
     Repeated rows are dropped by `seq` before the body is parsed; with `kind`
-    the log is filtered on method first, so the scan reads only that method's
-    row groups' worth of bodies.
+    the log is filtered on method first (pushed into the scan). The log is
+    hash-partitioned on `seq` into the configured number of shuffle partitions:
+    the deduplication reuses that partitioning, and body parsing, the CPU-heavy
+    part, is spread over all of them instead of being coalesced into a few
+    tasks because the log is small in bytes.
     """
     log = t.api_requests
     if kind is not None:
         method = next(m for k, m, _ in ROUTES if k == kind)
         log = log.filter(F.col("method") == method)
-    reqs = (log.dropDuplicates(["seq"])
+    parts = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
+    reqs = (log.repartition(parts, "seq").dropDuplicates(["seq"])
             .withColumn("kind", _kind())
             .withColumn("target_id", F.when(F.col("kind") != "unknown", _target_id())))
     if kind is not None:

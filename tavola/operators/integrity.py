@@ -166,3 +166,116 @@ def payment_reconciliation(t: Tables) -> DataFrame:
     return (rows.withColumn("finding", finding).filter(F.col("finding").isNotNull())
             .select("order_id", "order_status", "order_total", "completed_amount",
                     "payment_rows", "finding"))
+
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v + "'" for v in values)
+
+
+def _constraint_sql() -> str:
+    parts = []
+    for n in S.DOMAIN_TABLES:
+        nullable = set(S.NULLABLE.get(n, ()))
+        conds = [(f"not_null:{f.name}", f"{f.name} IS NULL") for f in S.SCHEMAS[n].fields
+                 if f.name not in nullable]
+        conds += [(f"too_long:{c}", f"length({c}) > {lim}")
+                  for c, lim in S.LENGTH_LIMITS.get(n, {}).items()]
+        conds += [(f"blank:{c}", f"trim({c}, ' ') = ''") for c in S.NOT_BLANK.get(n, ())]
+        conds += [(f"not_positive:{c}", f"{c} <= 0") for c in S.POSITIVE_COLUMNS.get(n, ())]
+        conds += [(f"bad_value:{c}", f"{c} NOT IN ({_sql_list(v)})")
+                  for c, v in S.VALUE_LISTS.get(n, {}).items()]
+        parts += [f"SELECT DISTINCT '{n}' AS table_name, id, '{rule}' AS rule FROM {n} WHERE {cond}"
+                  for rule, cond in conds]
+    return "\nUNION\n".join(parts)
+
+
+# Reference SQL: every breach of the declared checks, one query per rule.
+CHECK_CONSTRAINTS_SQL = _constraint_sql()
+
+
+def _unique_sql() -> str:
+    parts = []
+    for n, cols in S.UNIQUE_KEYS:
+        present = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+        text = " || '|' || ".join(f"CAST({c} AS VARCHAR)" for c in cols)
+        parts.append(f"SELECT '{n}' AS table_name, '{','.join(cols)}' AS key_name, {text} AS "
+                     f"key_value, COUNT(*) AS copies FROM (SELECT DISTINCT * FROM {n}) d "
+                     f"WHERE {present} GROUP BY {', '.join(cols)} HAVING COUNT(*) > 1")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL: key values held by more than one distinct row.
+CHECK_UNIQUE_SQL = _unique_sql()
+
+# Reference SQL: child rows whose reference matches no parent id.
+CHECK_FOREIGN_KEYS_SQL = "\nUNION\n".join(
+    f"SELECT DISTINCT '{c}' AS child_table, '{col}' AS fk_column, x.id AS child_id, "
+    f"x.{col} AS missing_id FROM {c} x WHERE x.{col} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {p} y WHERE y.id = x.{col})"
+    for c, col, p, _ in S.FOREIGN_KEYS)
+
+# Reference SQL: finding counts of the three checks together.
+INTEGRITY_AUDIT_SQL = f"""
+SELECT 'constraint' AS check_kind, table_name, rule, COUNT(*) AS breaches
+FROM ({CHECK_CONSTRAINTS_SQL}) c GROUP BY table_name, rule
+UNION ALL
+SELECT 'unique', table_name, key_name, COUNT(*) FROM ({CHECK_UNIQUE_SQL}) u
+GROUP BY table_name, key_name
+UNION ALL
+SELECT 'reference', child_table, fk_column, COUNT(*) FROM ({CHECK_FOREIGN_KEYS_SQL}) r
+GROUP BY child_table, fk_column
+"""
+
+_LOG_ALLOWED = " OR ".join(f"(old_status = '{o}' AND new_status = '{n}')" for o, n in LOG_STEPS)
+
+# Reference SQL: orders whose status log breaks the path or disagrees with the order.
+STATUS_LOG_AUDIT_SQL = f"""
+WITH log AS (SELECT DISTINCT * FROM order_status_history),
+w AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY changed_at, id) AS rn,
+    lag(new_status) OVER (PARTITION BY order_id ORDER BY changed_at, id) AS prev
+  FROM log),
+m AS (
+  SELECT *, CASE WHEN rn = 1 THEN NOT (old_status IS NULL AND new_status = 'pending')
+                 ELSE old_status IS DISTINCT FROM prev OR NOT COALESCE({_LOG_ALLOWED}, false)
+            END AS bad
+  FROM w),
+per AS (
+  SELECT order_id,
+    arg_min(id, (changed_at, id)) FILTER (WHERE bad) AS first_bad_id,
+    arg_max(new_status, (changed_at, id)) AS last_status
+  FROM m GROUP BY order_id)
+SELECT COALESCE(p.order_id, o.id) AS order_id, p.first_bad_id, p.last_status,
+  o.status AS stored_status, p.last_status IS DISTINCT FROM o.status AS mismatch
+FROM per p FULL OUTER JOIN dine_orders o ON o.id = p.order_id
+WHERE p.first_bad_id IS NOT NULL OR p.last_status IS DISTINCT FROM o.status
+"""
+
+# Reference SQL: orders whose payments disagree with their status or total.
+PAYMENT_RECONCILIATION_SQL = """
+WITH totals AS (SELECT order_id, SUM(quantity * unit_price_at_order) AS t
+                FROM order_items GROUP BY order_id),
+pays AS (SELECT order_id, SUM(amount) FILTER (WHERE payment_status = 'completed') AS done,
+           COUNT(*) AS n, bool_or(payment_status = 'completed') AS any_done
+         FROM payments GROUP BY order_id),
+scope AS (SELECT id AS order_id FROM dine_orders WHERE status = 'paid'
+          UNION SELECT order_id FROM pays),
+rows AS (
+  SELECT s.order_id, o.status AS order_status, o.id IS NOT NULL AS known,
+    CAST(COALESCE(t.t, 0) AS DECIMAL(20,2)) AS order_total,
+    CAST(p.done AS DECIMAL(20,2)) AS completed_amount, COALESCE(p.n, 0) AS payment_rows,
+    p.any_done
+  FROM scope s LEFT JOIN dine_orders o ON o.id = s.order_id
+  LEFT JOIN pays p ON p.order_id = s.order_id LEFT JOIN totals t ON t.order_id = s.order_id),
+f AS (
+  SELECT *, CASE
+    WHEN NOT known THEN 'orphan_payment'
+    WHEN order_status = 'paid' AND payment_rows = 0 THEN 'no_payment'
+    WHEN payment_rows >= 2 THEN 'multiple_payments'
+    WHEN order_status = 'paid' AND NOT any_done THEN 'not_completed'
+    WHEN completed_amount <> order_total THEN 'amount_mismatch'
+    WHEN payment_rows > 0 AND order_status <> 'paid' THEN 'unpaid_order' END AS finding
+  FROM rows)
+SELECT order_id, order_status, order_total, completed_amount, payment_rows, finding
+FROM f WHERE finding IS NOT NULL
+"""

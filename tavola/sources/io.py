@@ -33,6 +33,17 @@ def table_row_counts(t: Tables) -> DataFrame:
         for n in S.DOMAIN_TABLES])
 
 
+# Reference SQL: distinct rows per domain table.
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, COUNT(*) AS row_count FROM (SELECT DISTINCT * FROM {n}) d"
+    for n in S.DOMAIN_TABLES)
+
+# Reference SQL: declared column count and stored row count of the ten tables.
+TABLE_SHAPES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, CAST({len(S.SCHEMAS[n].fields)} AS INTEGER) AS column_count, "
+    f"COUNT(*) AS row_count FROM {n}" for n in S.ALL_TABLES)
+
+
 # JSON export options: nulls kept, times as ISO 8601 in UTC.
 _JSON_OPTIONS = {"ignoreNullFields": "false",
                  "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}

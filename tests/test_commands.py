@@ -132,3 +132,20 @@ def test_second_order_for_a_table_is_refused(spark):
     assert got == {1: (None, Decimal("4.98")), 2: ("table_unavailable", None)}
     assert ch.tables.restaurant_tables.filter("id = 1").first().status == "occupied"
     assert ch.tables.order_items.count() == 1
+
+
+def test_clusters_stitch_across_buckets(spark):
+    from tavola.plans.bookings import clusters
+    base = ts("2026-01-05T10:00:00")
+    from datetime import timedelta
+    # chain of bookings 80 minutes apart spans many 90-minute buckets; then a gap
+    minutes = [0, 80, 160, 240, 320, 500, 590, 700, 700]
+    rows = [(i + 1, 1, base + timedelta(minutes=m)) for i, m in enumerate(minutes)]
+    rows += [(20, 2, base)]
+    df = spark.createDataFrame(rows, "id long, table_id long, t timestamp")
+    got = {r.id: (r.table_id, r._cluster) for r in clusters(df, "table_id", "t", "id").collect()}
+    c = {i: got[i][1] for i in got}
+    assert c[1] == c[2] == c[3] == c[4] == c[5]
+    assert c[6] == c[7] != c[5]
+    assert c[8] == c[9] != c[7]
+    assert len({c[1], c[6], c[8]}) == 3

@@ -13,7 +13,8 @@ from tavola import schema as S
 from tavola.functions.json_fields import is_object, json_bool, json_number, json_string, \
     json_type, json_whole
 from tavola.functions.text import strip_ws
-from tavola.plans.common import Change, with_new_ids
+from tavola.plans.common import Change
+from tavola.plans.rows import append_rows, update_rows
 from tavola.sources.requests import commands
 from tavola.sources.tables import Tables
 
@@ -58,10 +59,9 @@ def add_menu_items(t: Tables) -> Change:
         "seq", "accepted", "reason", "name",
         F.when(F.col("price_n") > 0, F.col("price_r").try_cast("decimal(10,2)")).alias("price"),
         "category_id", "available")
-    added = with_new_ids(out.filter("accepted"), t.menu_items, ["seq"]).select(
-        "id", "name", F.col("price_r").cast("decimal(10,2)").alias("price"), "category_id",
-        "available", F.col("issued_at").alias("created_at"), F.col("issued_at").alias("updated_at"))
-    return Change(t.replace(menu_items=t.menu_items.unionByName(added)), outcomes)
+    added = out.filter("accepted").select(
+        "seq", "issued_at", "name", F.col("price_r").alias("price"), "category_id", "available")
+    return Change(append_rows(t, "menu_items", added), outcomes)
 
 
 def set_menu_availability(t: Tables) -> Change:
@@ -77,12 +77,6 @@ def set_menu_availability(t: Tables) -> Change:
     out = j.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     outcomes = out.select("seq", "item_id", "accepted", "reason",
                           F.when(F.col("accepted"), F.col("req_available")).alias("available"))
-    last = (out.filter("accepted").groupBy("item_id")
-            .agg(F.max(F.struct("seq", "req_available", "issued_at")).alias("l"))
-            .select(F.col("item_id").alias("id"), F.col("l.req_available").alias("new_available"),
-                    F.col("l.issued_at").alias("new_updated_at")))
-    menu = (t.menu_items.join(last, "id", "left")
-            .select("id", "name", "price", "category_id",
-                    F.coalesce("new_available", "available").alias("available"), "created_at",
-                    F.coalesce("new_updated_at", "updated_at").alias("updated_at")))
-    return Change(t.replace(menu_items=menu), outcomes)
+    changes = out.filter("accepted").select(F.col("item_id").alias("id"), "seq", "issued_at",
+                                            F.col("req_available").alias("available"))
+    return Change(update_rows(t, "menu_items", changes), outcomes)

@@ -27,6 +27,7 @@ from tavola.operators.orders import order_totals
 from tavola.operators.validation import order_checks, transition_allowed
 from tavola.plans.common import Change, cut_lineage, with_new_ids
 from tavola.plans.customers import resolve_contacts
+from tavola.plans.rows import status_history
 from tavola.plans.seating_changes import last_touch, refresh_tables, set_statuses
 from tavola.sources.requests import commands, contact_columns
 from tavola.sources.tables import Tables
@@ -57,10 +58,7 @@ def apply_status_changes(t: Tables, changes: DataFrame) -> Tables:
               .select("id", "customer_id", "table_id",
                       F.coalesce("new_status", "status").alias("status"), "notes", "created_at",
                       F.coalesce("new_updated_at", "updated_at").alias("updated_at")))
-    history = with_new_ids(changes, t.order_status_history, ["seq"]).select(
-        "id", "order_id", "old_status", "new_status", F.col("issued_at").alias("changed_at"))
-    after = t.replace(dine_orders=orders,
-                      order_status_history=t.order_status_history.unionByName(history))
+    after = status_history(t.replace(dine_orders=orders), changes)
     return after.replace(restaurant_tables=refresh_tables(after, last_touch(changes)))
 
 

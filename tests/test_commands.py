@@ -149,3 +149,29 @@ def test_clusters_stitch_across_buckets(spark):
     assert c[6] == c[7] != c[5]
     assert c[8] == c[9] != c[7]
     assert len({c[1], c[6], c[8]}) == 3
+
+
+def test_menu_additions_and_availability_use_row_changes(spark):
+    cats = [(1, "Drinks", STAMP)]
+    menu = [(1, "Tea", Decimal("2.00"), 1, True, STAMP, STAMP)]
+    log = [request(1, "POST", "/menu", json.dumps({"name": " Tea ", "price": 3, "category_id": 1})),
+           request(2, "POST", "/menu", json.dumps({"name": "Mate", "price": "2.005",
+                                                   "category_id": 1})),
+           request(3, "POST", "/menu", json.dumps({"name": "Mate", "price": 4, "category_id": 1})),
+           request(4, "POST", "/menu", json.dumps({"name": "Chai", "price": 0.001,
+                                                   "category_id": 1})),
+           request(5, "PUT", "/menu/1", json.dumps({"available": False})),
+           request(6, "PUT", "/menu/1", json.dumps({"available": "true"}))]
+    from tavola.plans import menu_changes
+    t = make_tables(spark, categories=cats, menu_items=menu, api_requests=log)
+    added = menu_changes.add_menu_items(t)
+    got = {r.seq: (r.reason, r.price) for r in added.outcomes.collect()}
+    assert got == {1: ("constraint_violation", Decimal("3.00")), 2: (None, Decimal("2.01")),
+                   3: ("constraint_violation", Decimal("4.00")),
+                   4: ("constraint_violation", Decimal("0.00"))}
+    rows = {r.id: (r.name, r.price, r.available) for r in added.tables.menu_items.collect()}
+    assert rows[2] == ("Mate", Decimal("2.01"), True)
+    flipped = menu_changes.set_menu_availability(t)
+    got = {r.seq: r.reason for r in flipped.outcomes.collect()}
+    assert got == {5: None, 6: "invalid_availability"}
+    assert flipped.tables.menu_items.first().available is False

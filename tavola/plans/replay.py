@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, functions as F
 
 from tavola.plans import bookings, menu_changes, order_changes, seating_changes
+from tavola.sources.requests import ROUTES
 from tavola.sources.storage import write_version
 from tavola.sources.tables import Tables
 
@@ -49,8 +50,11 @@ def apply_batch(t: Tables, batch: DataFrame, target: str, batch_name: str) -> tu
     """Apply one batch of requests to `t`; returns the new tables and the folder
     holding this batch's outcomes."""
     cur = t.replace(api_requests=batch)
+    present = {r["method"] for r in batch.select("method").distinct().collect()}
     folders = []
     for i, (kind, plan, changed) in enumerate(STEPS):
+        if next(m for k, m, _ in ROUTES if k == kind) not in present:
+            continue
         ch = plan(cur)
         frames = {n: ch.tables.get(n) for n in changed}
         frames["outcomes"] = _outcome_rows(kind, ch.outcomes)
@@ -83,5 +87,8 @@ def replay_request_log(t: Tables, target: str, batches: int = 1) -> DataFrame:
         cur, folders = apply_batch(cur, part, target, f"batch-{b:06d}")
         outcome_folders += folders
     spark = t.spark
+    if not outcome_folders:
+        return spark.createDataFrame([], "seq bigint, kind string, accepted boolean, "
+                                         "reason string")
     return reduce(lambda a, b: a.unionByName(b),
                   [spark.read.parquet(f"{f}/outcomes.parquet") for f in outcome_folders])

@@ -162,10 +162,10 @@ def apply_command_stream(spark: SparkSession, log_dir: str, tables_path: str, wo
         seqs = fresh.select("seq")
         if seen is not None:
             seqs = seqs.unionByName(seen)
-        outcomes = [spark.read.parquet(f"{f}/outcomes.parquet") for f in folders]
-        frame = outcomes[0]
-        for o in outcomes[1:]:
-            frame = frame.unionByName(o)
+        frame = spark.createDataFrame([], "seq bigint, kind string, accepted boolean, "
+                                          "reason string")
+        for f in folders:
+            frame = frame.unionByName(spark.read.parquet(f"{f}/outcomes.parquet"))
         write_version(spark, applied_target, {"seqs": seqs, "outcomes": frame},
                       version=_batch_version(batch_id))
 

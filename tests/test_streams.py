@@ -62,3 +62,41 @@ def test_live_dashboard_equals_batch_counters_after_restart(spark):
     want = reports.dashboard_metrics(after).first()
     assert got.asDict() == want.asDict()
     assert got.active_orders == 4 and got.occupied_tables == 0
+
+
+def test_command_stream_applies_each_request_once_across_restarts(spark):
+    from decimal import Decimal
+    import json
+    from conftest import request
+    from tavola.sources.io import read_written
+
+    work = tempfile.mkdtemp(prefix="cmd-stream-")
+    snap = os.path.join(work, "snapshot")
+    t = make_tables(spark, categories=[(1, "Drinks", STAMP)],
+                    menu_items=[(1, "Coffee", Decimal("2.50"), 1, True, STAMP, STAMP)],
+                    restaurant_tables=[(1, 1, 4, "available", STAMP, STAMP)])
+    from tavola import schema as S
+    for n in S.ALL_TABLES:
+        t.get(n).write.parquet(os.path.join(snap, f"{n}.parquet"))
+    order = json.dumps({"table_id": 1, "items": [{"menu_item_id": 1, "quantity": 2}]})
+    log = [request(1, "POST", "/orders", order),
+           request(2, "PUT", "/orders/1", json.dumps({"status": "preparing"})),
+           request(3, "PUT", "/orders/1", json.dumps({"status": "served"})),
+           request(2, "PUT", "/orders/1", json.dumps({"status": "preparing"})),  # a copy
+           request(4, "POST", "/orders/1/payment", json.dumps({"payment_method": "upi"}))]
+    src = os.path.join(work, "log")
+    schema = S.SCHEMAS["api_requests"]
+    _write_parts(spark, log, schema, src, [[0, 1]])
+    from tavola.streaming.jobs import apply_command_stream
+    state = os.path.join(work, "state")
+    apply_command_stream(spark, f"{src}/*", snap, state)
+    _write_parts(spark, log, schema, os.path.join(work, "more"), [[2, 3], [4]])
+    for i in range(2):
+        os.rename(os.path.join(work, "more", f"part-{i}"), os.path.join(src, f"part-{i + 5}"))
+    out = apply_command_stream(spark, f"{src}/*", snap, state, files_per_batch=1).collect()
+    assert sorted(r.seq for r in out) == [1, 2, 3, 4]
+    assert all(r.accepted for r in out)
+    tables = read_written(spark, os.path.join(state, "tables"))
+    assert tables.dine_orders.first().status == "paid"
+    assert tables.payments.first().amount == Decimal("5.00")
+    assert tables.order_status_history.count() == 4

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -14,12 +14,23 @@ from tavola.sources.tables import Tables
 RANK_BUCKETS = 4096
 
 
-@dataclass
 class Change:
-    """The tables after a batch of commands and one outcome row per command."""
+    """The tables after a batch of commands and one outcome row per command.
 
-    tables: Tables
-    outcomes: DataFrame
+    `tables` may be given as a function that builds them; it then runs on first
+    access, so a caller that only needs the outcomes never pays for the new
+    tables (guest creation, for one, runs rounds of Spark jobs).
+    """
+
+    def __init__(self, tables: Tables | Callable[[], Tables], outcomes: DataFrame):
+        self._tables = tables
+        self.outcomes = outcomes
+
+    @property
+    def tables(self) -> Tables:
+        if callable(self._tables) and not isinstance(self._tables, Tables):
+            self._tables = self._tables()
+        return self._tables
 
 
 def max_id(df: DataFrame, col: str = "id") -> DataFrame:

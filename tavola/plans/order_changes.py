@@ -64,7 +64,9 @@ def apply_status_changes(t: Tables, changes: DataFrame) -> Tables:
 
 def advance_orders(t: Tables) -> Change:
     """Apply status updates in arrival order, allowing only the permitted transitions."""
-    reqs = _status_requests(t, "advance_order")
+    # Requests and the per-order state feed every round; materialising them keeps
+    # each round's plan flat instead of re-deriving all earlier rounds.
+    reqs = cut_lineage(_status_requests(t, "advance_order").drop("v"))
     valid = reqs.filter(F.col("asked").isin(*S.ORDER_STATUSES) & F.col("found").isNotNull())
     state = (valid.select("order_id", "stored_status").distinct()
              .select("order_id", F.col("stored_status").alias("cur"),
@@ -85,6 +87,7 @@ def advance_orders(t: Tables) -> Change:
                                                        F.col("cur").alias("old"),
                                                        F.col("n.asked").alias("new")))))
                          .otherwise(F.col("steps")).alias("steps")))
+        state = cut_lineage(state)
     j = reqs.join(state.select("order_id", "steps"), "order_id", "left")
     mine = F.filter("steps", lambda s: s["seq"] == F.col("seq"))
     before = F.filter("steps", lambda s: s["seq"] < F.col("seq"))
@@ -187,35 +190,39 @@ def place_orders(t: Tables) -> Change:
                           F.when(F.col("accepted"), F.col("total")).alias("total"))
     won = out.filter("accepted").select("seq", "issued_at", "table_id", "cart", "v",
                                         *contact_columns(F.col("v")))
-    # Guests: resolved for accepted requests only; anonymous ones get none.
-    contacts = won.filter(~F.col("anonymous")).select("seq", "issued_at", "name", "phone",
-                                                      "email")
-    resolved, new_customers = resolve_contacts(t, contacts)
-    new_orders = (with_new_ids(won, t.dine_orders, ["seq"])
-                  .join(resolved.select("seq", F.col("resolved_id").alias("customer_id")), "seq",
-                        "left"))
-    orders = new_orders.select(
-        "id", "customer_id", "table_id", F.lit("pending").alias("status"),
-        F.when(is_object(F.col("v")), _notes(F.col("v"))).alias("notes"),
-        F.col("issued_at").alias("created_at"), F.col("issued_at").alias("updated_at"))
-    prices = t.menu_items.select(F.col("id").alias("menu_item_id"), "price")
-    lines = (new_orders.select(F.col("id").alias("order_id"), "seq", "issued_at",
-                               F.explode("cart").alias("l"))
-             .select("order_id", "seq", "issued_at", "l.menu_item_id", "l.quantity", "l.line_no")
-             .join(prices, "menu_item_id"))
-    lines = with_new_ids(lines, t.order_items, ["seq", "line_no"]).select(
-        "id", "order_id", "menu_item_id", F.col("quantity").cast("int").alias("quantity"),
-        F.col("price").alias("unit_price_at_order"), F.col("issued_at").alias("created_at"))
-    history = _history(new_orders, t)
-    occupied = (won.groupBy("table_id").agg(F.max(F.struct("seq", "issued_at")).alias("l"))
-                .select(F.col("table_id").alias("id"), F.lit("occupied").alias("new_status"),
-                        F.col("l.issued_at").alias("new_updated_at")))
-    after = t.replace(customers=t.customers.unionByName(new_customers),
-                      dine_orders=t.dine_orders.unionByName(orders),
-                      order_items=t.order_items.unionByName(lines),
-                      order_status_history=t.order_status_history.unionByName(history))
-    after = after.replace(restaurant_tables=set_statuses(after, occupied))
-    return Change(after, outcomes)
+
+    def tables() -> Tables:
+        # Guests: resolved for accepted requests only; anonymous ones get none.
+        contacts = won.filter(~F.col("anonymous")).select("seq", "issued_at", "name", "phone",
+                                                          "email")
+        resolved, new_customers = resolve_contacts(t, contacts)
+        new_orders = (with_new_ids(won, t.dine_orders, ["seq"])
+                      .join(resolved.select("seq", F.col("resolved_id").alias("customer_id")), "seq",
+                            "left"))
+        orders = new_orders.select(
+            "id", "customer_id", "table_id", F.lit("pending").alias("status"),
+            F.when(is_object(F.col("v")), _notes(F.col("v"))).alias("notes"),
+            F.col("issued_at").alias("created_at"), F.col("issued_at").alias("updated_at"))
+        prices = t.menu_items.select(F.col("id").alias("menu_item_id"), "price")
+        lines = (new_orders.select(F.col("id").alias("order_id"), "seq", "issued_at",
+                                   F.explode("cart").alias("l"))
+                 .select("order_id", "seq", "issued_at", "l.menu_item_id", "l.quantity", "l.line_no")
+                 .join(prices, "menu_item_id"))
+        lines = with_new_ids(lines, t.order_items, ["seq", "line_no"]).select(
+            "id", "order_id", "menu_item_id", F.col("quantity").cast("int").alias("quantity"),
+            F.col("price").alias("unit_price_at_order"), F.col("issued_at").alias("created_at"))
+        history = _history(new_orders, t)
+        occupied = (won.groupBy("table_id").agg(F.max(F.struct("seq", "issued_at")).alias("l"))
+                    .select(F.col("table_id").alias("id"), F.lit("occupied").alias("new_status"),
+                            F.col("l.issued_at").alias("new_updated_at")))
+        after = t.replace(customers=t.customers.unionByName(new_customers),
+                          dine_orders=t.dine_orders.unionByName(orders),
+                          order_items=t.order_items.unionByName(lines),
+                          order_status_history=t.order_status_history.unionByName(history))
+        after = after.replace(restaurant_tables=set_statuses(after, occupied))
+        return after
+
+    return Change(tables, outcomes)
 
 
 def _notes(v: Column) -> Column:

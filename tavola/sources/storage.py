@@ -20,21 +20,22 @@ COMMITS = "_commits"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables (`spark.checkpoint.dir`).
 
-    When the setting is absent and Spark runs in local mode, a scratch folder is
-    created and recorded in the setting; on a cluster the setting is required.
+    When neither the setting nor a checkpoint folder of the context exists and
+    Spark runs in local mode, a scratch folder is created and made the context's
+    checkpoint folder; on a cluster the setting is required.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if d:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(d)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(d)
         return d.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     import tempfile
     d = tempfile.mkdtemp(prefix="tavola-")
-    spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+    sc.setCheckpointDir(d)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -63,13 +63,15 @@ ORDER BY category_name, m.name, m.id
 """
 
 
-def menu_by_category(t: Tables) -> DataFrame:
+def menu_by_category(t: Tables, rows: DataFrame | None = None) -> DataFrame:
     """One row per category with items, holding them sorted by name, then id.
 
-    Each category's list is built by partial `collect_list` per task and merged;
-    a list holds one category's items, which the menu bounds.
+    `rows` are listing rows to group (the whole listing by default; a search
+    result or the orderable menu also fit). Each category's list is built by
+    partial `collect_list` per task and merged; the output row of a category
+    holds all its items, which is what the grouped menu is.
     """
-    rows = menu_rows(t)
+    rows = menu_rows(t) if rows is None else rows
     return (rows.groupBy("category_id", "category_name")
             .agg(F.array_sort(F.collect_list(F.struct("name", "id", "price", "available")))
                  .alias("sorted"))

@@ -83,6 +83,15 @@ def contact_columns(v: Column) -> list[Column]:
             anonymous.alias("anonymous")]
 
 
+def clean_contacts(df: DataFrame) -> DataFrame:
+    """Cleans plain `name, phone, email` text columns the way request contacts are:
+    outer white space removed, blank to null, email lower-cased; adds `anonymous`."""
+    name, phone = clean_text("name"), clean_text("phone")
+    email = F.lower(clean_text("email"))
+    return df.withColumns({"name": name, "phone": phone, "email": email}).withColumn(
+        "anonymous", F.col("name").isNull() & F.col("phone").isNull() & F.col("email").isNull())
+
+
 def normalize_contacts(t: Tables) -> DataFrame:
     """Cleaned contact fields of order and booking requests with a JSON object body."""
     reqs = (commands(t, "place_order").unionByName(commands(t, "book_reservation"))

@@ -24,10 +24,19 @@ def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one stored table and check it against its declared schema."""
+FORMATS = ("parquet", "orc", "json", "avro")
+
+
+def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one stored table and check it against its declared schema.
+
+    Self-describing formats are read with their own schema and checked;
+    `json` is read with the declared schema (it carries no types of its own).
+    """
     declared = S.SCHEMAS[name]
-    df = spark.read.parquet(f"{path}/{name}.parquet")
+    if fmt == "json":
+        return spark.read.schema(declared).json(f"{path}/{name}.json")
+    df = spark.read.format(fmt).load(f"{path}/{name}.{fmt}")
     stored = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for f in declared.fields:
@@ -48,6 +57,7 @@ class Tables:
     spark: SparkSession
     path: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
+    fmt: str = "parquet"
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in S.SCHEMAS:
@@ -55,7 +65,8 @@ class Tables:
             if name not in frames:
                 if self.__dict__.get("path") is None:
                     raise KeyError(f"table {name} is not part of this bundle")
-                frames[name] = read_table(self.spark, self.path, name)
+                frames[name] = read_table(self.spark, self.path, name,
+                                          self.__dict__.get("fmt", "parquet"))
             return frames[name]
         raise AttributeError(name)
 
@@ -66,16 +77,19 @@ class Tables:
         """A new bundle with some tables replaced and the rest shared."""
         frames = {n: self.get(n) for n in S.ALL_TABLES if n in changed or self._has(n)}
         frames.update(changed)
-        return Tables(self.spark, self.path, frames)
+        return Tables(self.spark, self.path, frames, self.fmt)
 
     def _has(self, name: str) -> bool:
         return name in self.frames or self.path is not None
 
 
-def load_tables(spark: SparkSession, path: str) -> Tables:
-    """Bundle of the stored tables under `path` (one Parquet file or folder per table)."""
+def load_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> Tables:
+    """Bundle of the stored tables under `path`: one `<name>.<fmt>` file or folder per
+    table, in Parquet by default (or ORC, Avro when its package is present, JSON)."""
+    if fmt not in FORMATS:
+        raise ValueError(f"unsupported format {fmt}; use one of {FORMATS}")
     ensure_utc(spark)
-    return Tables(spark, path)
+    return Tables(spark, path, fmt=fmt)
 
 
 def from_frames(spark: SparkSession, **frames: DataFrame) -> Tables:

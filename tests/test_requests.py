@@ -104,3 +104,22 @@ def test_booking_time_must_be_a_real_instant(spark):
     got = {r.seq: r.reason for r in validation.validate_reservations(t).collect()}
     assert got == {1: None, 2: "invalid_time", 3: "invalid_time", 4: "over_capacity",
                    5: "customer_required"}
+
+
+def test_clean_contacts_on_plain_columns(spark):
+    # made-up contact rows for the test
+    df = spark.createDataFrame([(" Bo ", "\t", " X@Y.ORG\n"), (None, " ", "")],
+                               "name string, phone string, email string")
+    rows = requests.clean_contacts(df).collect()
+    assert (rows[0].name, rows[0].phone, rows[0].email, rows[0].anonymous) == \
+        ("Bo", None, "x@y.org", False)
+    assert rows[1].anonymous
+
+
+def test_load_tables_rejects_a_type_mismatch(spark, tmp_path):
+    import pytest
+    from tavola.sources.tables import SchemaMismatch, load_tables
+    spark.createDataFrame([("1", "Drinks")], "id string, name string").write.parquet(
+        str(tmp_path / "categories.parquet"))
+    with pytest.raises(SchemaMismatch):
+        load_tables(spark, str(tmp_path)).categories

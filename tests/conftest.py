@@ -3,7 +3,7 @@ import tempfile
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import SparkSession, types as T
 
 from tavola import schema as S
 from tavola.sources.tables import from_frames
@@ -38,9 +38,15 @@ def ts(text: str) -> datetime:
 STAMP = ts("2025-12-01T10:00:00")
 
 
+def _nullable(schema):
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
+
+
 def make_tables(spark, **rows):
-    """A bundle of the ten tables; tables not given are empty."""
-    frames = {n: spark.createDataFrame(rows.get(n, []), S.SCHEMAS[n]) for n in S.ALL_TABLES}
+    """A bundle of the ten tables; tables not given are empty. Every column accepts
+    nulls so that rows breaking the declared checks can be built."""
+    frames = {n: spark.createDataFrame(rows.get(n, []), _nullable(S.SCHEMAS[n]))
+              for n in S.ALL_TABLES}
     return from_frames(spark, **frames)
 
 

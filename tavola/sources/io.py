@@ -59,33 +59,26 @@ def dump_tables(t: Tables) -> DataFrame:
         for n in S.DOMAIN_TABLES])
 
 
-# Fact tables are partitioned by month of their main time so that time-bounded
-# reads prune whole folders.
-PARTITIONS = {
-    "dine_orders": ("created_at", "month"),
-    "order_items": ("created_at", "month"),
-    "order_status_history": ("changed_at", "month"),
-    "payments": ("paid_at", "month"),
-    "reservations": ("reservation_time", "month"),
+# Fact tables are written sorted by their main time inside each file, so the
+# Parquet row-group statistics let time-bounded reads skip most of the data
+# while the stored columns stay exactly the declared ones.
+SORT_KEYS = {
+    "dine_orders": "created_at",
+    "order_items": "created_at",
+    "order_status_history": "changed_at",
+    "payments": "paid_at",
+    "reservations": "reservation_time",
 }
 
 
-def _with_partition(name: str, df: DataFrame) -> tuple[DataFrame, list[str] | None]:
-    if name not in PARTITIONS:
-        return df, None
-    col, part = PARTITIONS[name]
-    return df.withColumn(part, F.date_format(col, "yyyy-MM")), [part]
-
-
 def write_tables(t: Tables, target: str, names: tuple[str, ...] = S.DOMAIN_TABLES,
                  version: str | None = None) -> str:
     """Store the tables as one new committed version of `target`; returns its folder."""
-    frames, parts = {}, {}
+    frames = {}
     for n in names:
-        frames[n], p = _with_partition(n, t.get(n))
-        if p:
-            parts[n] = p
-    return write_version(t.spark, target, frames, version, parts)
+        df = t.get(n)
+        frames[n] = df.sortWithinPartitions(SORT_KEYS[n]) if n in SORT_KEYS else df
+    return write_version(t.spark, target, frames, version)
 
 
 def read_written(spark: SparkSession, target: str) -> Tables:

@@ -80,3 +80,20 @@ def test_delete_rows_honours_reference_actions(spark):
     got = {r.id: r.reason for r in tables.outcomes.collect()}
     assert got == {1: "restricted", 3: None}
     assert {r.id for r in tables.tables.restaurant_tables.collect()} == {1, 2}
+
+
+def test_written_tables_read_back_exactly(spark, data_dir, tmp_path):
+    import os
+    from tavola import schema as S
+    from tavola.sources.io import write_tables
+    from tavola.sources.storage import current_version
+    from tavola.sources.tables import load_tables
+    t = load_tables(spark, os.path.join(data_dir, "sf0.001"))
+    target = str(tmp_path / "tables")
+    write_tables(t, target)
+    write_tables(t, target)  # a second write replaces the first as a whole
+    folder = current_version(spark, target)
+    for n in S.DOMAIN_TABLES:
+        back = spark.read.parquet(f"{folder}/{n}.parquet")
+        assert back.schema.simpleString() == t.get(n).schema.simpleString()
+        assert back.exceptAll(t.get(n)).count() == 0 and t.get(n).exceptAll(back).count() == 0

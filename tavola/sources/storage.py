@@ -43,35 +43,42 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def current_version(spark: SparkSession, target: str) -> str | None:
-    """Folder of the newest committed version of `target`, or None when there is none."""
+COMMIT_SCHEMA = "stamp long, version string, folder string"
+
+
+def commits(spark: SparkSession, target: str) -> DataFrame | None:
+    """The commit records of `target` (`stamp, version, folder`), or None without any."""
     try:
-        commits = spark.read.schema("stamp long, version string").json(f"{target}/{COMMITS}/*")
-        row = commits.orderBy(F.desc("stamp")).select("version").first()
+        df = spark.read.schema(COMMIT_SCHEMA).json(f"{target}/{COMMITS}/*")
+        df.limit(1).collect()
     except Exception as err:  # no commit folder yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
-    return f"{target}/{row['version']}" if row else None
+    return df
+
+
+def current_version(spark: SparkSession, target: str) -> str | None:
+    """Folder of the newest committed version of `target`, or None when there is none."""
+    c = commits(spark, target)
+    row = c.orderBy(F.desc("stamp")).select("folder").first() if c is not None else None
+    return f"{target}/{row['folder']}" if row else None
 
 
 def write_version(spark: SparkSession, target: str, frames: dict[str, DataFrame],
-                  version: str | None = None, partition_by: dict[str, list[str]] | None = None
-                  ) -> str:
+                  version: str | None = None) -> str:
     """Write `frames` as one new version of `target` and commit it.
 
-    `version` names the version folder (a batch id makes a replay rewrite the
-    same folder); by default a fresh unique name is used. Returns the folder.
+    `version` names what the version stands for (a stream batch, a replay step);
+    every attempt writes into its own new folder, so nothing already stored is
+    overwritten, and the newest commit of a name is the one readers take.
+    Returns the folder.
     """
-    version = version or f"v-{uuid.uuid4().hex}"
-    folder = f"{target}/{version}"
+    version = version or "v"
+    folder = f"{version}-{uuid.uuid4().hex}"
     for name, df in frames.items():
-        w = df.write.mode("overwrite")
-        cols = (partition_by or {}).get(name)
-        if cols:
-            w = w.partitionBy(*cols)
-        w.parquet(f"{folder}/{name}.parquet")
+        df.write.mode("errorifexists").parquet(f"{target}/{folder}/{name}.parquet")
     stamp = time.time_ns()
-    (spark.createDataFrame([(stamp, version)], "stamp long, version string").coalesce(1)
-     .write.mode("error").json(f"{target}/{COMMITS}/{stamp}-{uuid.uuid4().hex}"))
-    return folder
+    (spark.createDataFrame([(stamp, version, folder)], COMMIT_SCHEMA).coalesce(1)
+     .write.mode("errorifexists").json(f"{target}/{COMMITS}/{stamp}-{uuid.uuid4().hex}"))
+    return f"{target}/{folder}"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tavola import schema as S
 from tavola.plans.replay import apply_batch
-from tavola.sources.storage import write_version
+from tavola.sources.storage import commits, write_version
 from tavola.sources.tables import Tables, load_tables
 
 CHANGE_SCHEMA = T.StructType([
@@ -32,16 +32,13 @@ def _batch_version(batch_id: int) -> str:
 
 
 def previous_version(spark: SparkSession, target: str, batch_id: int) -> str | None:
-    """Folder of the newest committed version written by a batch before `batch_id`."""
-    try:
-        commits = spark.read.schema("stamp long, version string").json(f"{target}/_commits/*")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    row = (commits.filter(F.col("version") < _batch_version(batch_id))
-           .orderBy(F.desc("version"), F.desc("stamp")).select("version").first())
-    return f"{target}/{row['version']}" if row else None
+    """Folder of the newest commit made for a batch before `batch_id`."""
+    c = commits(spark, target)
+    if c is None:
+        return None
+    row = (c.filter(F.col("version") < _batch_version(batch_id))
+           .orderBy(F.desc("version"), F.desc("stamp")).select("folder").first())
+    return f"{target}/{row['folder']}" if row else None
 
 
 def counter_deltas(changes: DataFrame) -> DataFrame:
@@ -160,10 +157,11 @@ def apply_command_stream(spark: SparkSession, log_dir: str, tables_path: str, wo
         write_version(spark, target, {n: after.get(n) for n in S.DOMAIN_TABLES},
                       version=_batch_version(batch_id))
         seqs = fresh.select("seq")
-        if seen is not None:
-            seqs = seqs.unionByName(seen)
         frame = spark.createDataFrame([], "seq bigint, kind string, accepted boolean, "
                                           "reason string")
+        if seen is not None:
+            seqs = seqs.unionByName(seen)
+            frame = frame.unionByName(spark.read.parquet(f"{prev}/outcomes.parquet"))
         for f in folders:
             frame = frame.unionByName(spark.read.parquet(f"{f}/outcomes.parquet"))
         write_version(spark, applied_target, {"seqs": seqs, "outcomes": frame},
@@ -176,10 +174,8 @@ def apply_command_stream(spark: SparkSession, log_dir: str, tables_path: str, wo
          .option("checkpointLocation", f"{work_dir}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    try:
-        return spark.read.parquet(f"{applied_target}/batch-*/outcomes.parquet")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], "seq bigint, kind string, accepted boolean, "
-                                             "reason string")
-        raise
+    last = previous_version(spark, applied_target, 1 << 40)
+    if last is None:
+        return spark.createDataFrame([], "seq bigint, kind string, accepted boolean, "
+                                         "reason string")
+    return spark.read.parquet(f"{last}/outcomes.parquet")

@@ -49,7 +49,11 @@ def _status_requests(t: Tables, kind: str) -> DataFrame:
 
 def apply_status_changes(t: Tables, changes: DataFrame) -> Tables:
     """Write accepted status changes (`seq, issued_at, order_id, table_id, old_status,
-    new_status`): final order status, history rows and the touched tables' refresh."""
+    new_status`): final order status, history rows and the touched tables' refresh.
+
+    The changes feed three tables, so they are materialised once.
+    """
+    changes = cut_lineage(changes)
     last = (changes.groupBy("order_id")
             .agg(F.max(F.struct("seq", "new_status", "issued_at")).alias("l"))
             .select(F.col("order_id").alias("id"), F.col("l.new_status").alias("new_status"),
@@ -103,7 +107,7 @@ def advance_orders(t: Tables) -> Change:
                           F.when(F.col("accepted"), F.col("asked")).alias("new_status"))
     changes = out.filter("accepted").select("seq", "issued_at", "order_id", "table_id",
                                             "old_status", F.col("asked").alias("new_status"))
-    return Change(apply_status_changes(t, changes), outcomes)
+    return Change(lambda: apply_status_changes(t, changes), outcomes)
 
 
 def cancel_orders(t: Tables) -> Change:
@@ -124,7 +128,7 @@ def cancel_orders(t: Tables) -> Change:
     outcomes = out.select("seq", "order_id", "accepted", "reason", "old_status")
     changes = out.filter("accepted").select("seq", "issued_at", "order_id", "table_id",
                                             "old_status", F.lit("cancelled").alias("new_status"))
-    return Change(apply_status_changes(t, changes), outcomes)
+    return Change(lambda: apply_status_changes(t, changes), outcomes)
 
 
 def record_payments(t: Tables) -> Change:
@@ -166,8 +170,8 @@ def record_payments(t: Tables) -> Change:
         F.col("issued_at").alias("paid_at"), F.col("issued_at").alias("created_at"))
     changes = won.select("seq", "issued_at", "order_id", "table_id",
                          F.lit("served").alias("old_status"), F.lit("paid").alias("new_status"))
-    after = apply_status_changes(t.replace(payments=t.payments.unionByName(payments)), changes)
-    return Change(after, outcomes)
+    return Change(lambda: apply_status_changes(
+        t.replace(payments=t.payments.unionByName(payments)), changes), outcomes)
 
 
 ITEM_RULES = ("table_unavailable", "unknown_item", "item_unavailable")
@@ -192,13 +196,16 @@ def place_orders(t: Tables) -> Change:
                                         *contact_columns(F.col("v")))
 
     def tables() -> Tables:
+        # The accepted requests feed ids, guests, lines and history; derive them once.
+        accepted = cut_lineage(won)
         # Guests: resolved for accepted requests only; anonymous ones get none.
-        contacts = won.filter(~F.col("anonymous")).select("seq", "issued_at", "name", "phone",
+        contacts = accepted.filter(~F.col("anonymous")).select("seq", "issued_at", "name", "phone",
                                                           "email")
         resolved, new_customers = resolve_contacts(t, contacts)
-        new_orders = (with_new_ids(won, t.dine_orders, ["seq"])
-                      .join(resolved.select("seq", F.col("resolved_id").alias("customer_id")), "seq",
-                            "left"))
+        # The new orders feed the orders, their lines and their history rows.
+        new_orders = cut_lineage(
+            with_new_ids(accepted, t.dine_orders, ["seq"])
+            .join(resolved.select("seq", F.col("resolved_id").alias("customer_id")), "seq", "left"))
         orders = new_orders.select(
             "id", "customer_id", "table_id", F.lit("pending").alias("status"),
             F.when(is_object(F.col("v")), _notes(F.col("v"))).alias("notes"),
@@ -212,7 +219,7 @@ def place_orders(t: Tables) -> Change:
             "id", "order_id", "menu_item_id", F.col("quantity").cast("int").alias("quantity"),
             F.col("price").alias("unit_price_at_order"), F.col("issued_at").alias("created_at"))
         history = _history(new_orders, t)
-        occupied = (won.groupBy("table_id").agg(F.max(F.struct("seq", "issued_at")).alias("l"))
+        occupied = (accepted.groupBy("table_id").agg(F.max(F.struct("seq", "issued_at")).alias("l"))
                     .select(F.col("table_id").alias("id"), F.lit("occupied").alias("new_status"),
                             F.col("l.issued_at").alias("new_updated_at")))
         after = t.replace(customers=t.customers.unionByName(new_customers),

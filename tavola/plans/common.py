@@ -45,9 +45,12 @@ def rank_by(df: DataFrame, order_cols: list[str], out: str = "rank") -> DataFram
     value ranges; rows are numbered inside their range by a window partitioned
     on the range, and a running total of the range sizes (a table of at most
     RANK_BUCKETS rows) gives each range its offset. The result is repeatable:
-    it depends only on the values, not on partitioning or task order.
+    it depends only on the values, not on partitioning or task order. The input
+    is checkpointed first, so calling this runs a job.
     """
     key = order_cols[0]
+    # The input is read three times (bounds, range sizes, rows): materialise it once.
+    df = cut_lineage(df)
     bounds = df.agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
     width = F.greatest(F.lit(1), F.floor((F.col("_hi") - F.col("_lo")) / RANK_BUCKETS) + 1)
     b = (df.crossJoin(bounds)

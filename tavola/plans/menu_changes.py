@@ -61,7 +61,7 @@ def add_menu_items(t: Tables) -> Change:
         "category_id", "available")
     added = out.filter("accepted").select(
         "seq", "issued_at", "name", F.col("price_r").alias("price"), "category_id", "available")
-    return Change(append_rows(t, "menu_items", added), outcomes)
+    return Change(lambda: append_rows(t, "menu_items", added), outcomes)
 
 
 def set_menu_availability(t: Tables) -> Change:
@@ -79,4 +79,4 @@ def set_menu_availability(t: Tables) -> Change:
                           F.when(F.col("accepted"), F.col("req_available")).alias("available"))
     changes = out.filter("accepted").select(F.col("item_id").alias("id"), "seq", "issued_at",
                                             F.col("req_available").alias("available"))
-    return Change(update_rows(t, "menu_items", changes), outcomes)
+    return Change(lambda: update_rows(t, "menu_items", changes), outcomes)

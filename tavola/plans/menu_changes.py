@@ -7,7 +7,7 @@ accepted availability of an item wins. Both are per-key `min`/`max` aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import functions as F
 
 from tavola import schema as S
 from tavola.functions.json_fields import is_object, json_bool, json_number, json_string, \

@@ -100,3 +100,14 @@ def test_command_stream_applies_each_request_once_across_restarts(spark):
     assert tables.dine_orders.first().status == "paid"
     assert tables.payments.first().amount == Decimal("5.00")
     assert tables.order_status_history.count() == 4
+
+
+def test_order_status_stream_matches_latest_rows_of_a_snapshot(spark, data_dir):
+    import pandas as pd
+    path = os.path.join(data_dir, "sf0.01")
+    got = {r.status: r.order_count for r in streams.order_status_stream(
+        spark, f"{path}/order_status_history.parquet*",
+        tempfile.mkdtemp(prefix="status-full-")).collect()}
+    log = pd.read_parquet(f"{path}/order_status_history.parquet").drop_duplicates()
+    latest = log.sort_values(["order_id", "changed_at", "id"]).groupby("order_id").tail(1)
+    assert got == latest.new_status.value_counts().to_dict()

@@ -123,3 +123,20 @@ def test_load_tables_rejects_a_type_mismatch(spark, tmp_path):
         str(tmp_path / "categories.parquet"))
     with pytest.raises(SchemaMismatch):
         load_tables(spark, str(tmp_path)).categories
+
+
+def test_conflicts_are_signed_and_bounded(spark):
+    from conftest import ts
+    cats, items, tables = _menu(spark)
+    stored = [(10, 1, 1, ts("2026-01-05T17:30:00"), 2, "booked", None, STAMP, STAMP),
+              (11, 1, 1, ts("2026-01-05T20:30:00"), 2, "booked", None, STAMP, STAMP),
+              (12, 1, 1, ts("2026-01-05T20:30:01"), 2, "booked", None, STAMP, STAMP),
+              (13, 1, 1, ts("2026-01-05T19:00:00"), 2, "cancelled", None, STAMP, STAMP),
+              (14, 1, 2, ts("2026-01-05T19:00:00"), 2, "booked", None, STAMP, STAMP)]
+    body = {"table_id": 1, "guest_count": 2, "reservation_time": "2026-01-05T19:00:00Z",
+            "customer_name": "A"}
+    t = make_tables(spark, restaurant_tables=tables, reservations=stored,
+                    api_requests=[request(1, "POST", "/reservations", json.dumps(body))])
+    got = {(r.seq, r.reservation_id): r.gap_seconds
+           for r in validation.reservation_conflicts(t).collect()}
+    assert got == {(1, 10): -5400, (1, 11): 5400}

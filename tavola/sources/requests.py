@@ -55,7 +55,7 @@ def commands(t: Tables, kind: str | None = None) -> DataFrame:
     if kind is not None:
         method = next(m for k, m, _ in ROUTES if k == kind)
         log = log.filter(F.col("method") == method)
-    setting = t.spark.conf.get("spark.sql.shuffle.partitions", "")
+    setting = str(t.spark.conf.get("spark.sql.shuffle.partitions"))
     parts = int(setting) if setting.isdigit() else t.spark.sparkContext.defaultParallelism
     reqs = (log.repartition(parts, "seq").dropDuplicates(["seq"])
             .withColumn("kind", _kind())

@@ -222,3 +222,19 @@ def test_place_orders_serial(snap):
                 taken.add(r.table_id)
     got = {r.seq: r.reason for r in order_changes.place_orders(snap).outcomes.collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("plan", [order_changes.place_orders, bookings.book_reservations,
+                                  order_changes.advance_orders,
+                                  customers.find_or_create_customers])
+def test_outcomes_do_not_depend_on_partitioning(spark, data_dir, plan):
+    t = load_tables(spark, os.path.join(data_dir, "sf0.001"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(sorted(tuple(r) for r in plan(t).outcomes.collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tavola.llm import exact_dedup, quality_rules, sharding
+from tavola.llm import (bpe, exact_dedup, language, line_dedup, near_dedup, packing,
+                        quality_model, quality_rules, sharding)
 from tavola.llm.columns import text_or_empty
 
 
@@ -12,6 +13,11 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{table}.parquet")
 
 
+def held_out() -> Column:
+    """Whether a document is kept from training: a quarter of all, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
 def shard_documents(spark: SparkSession, path: str) -> DataFrame:
     """The shard and slot of every document, in 16 shards of equal row counts."""
     dealt = sharding.interleave(_read(spark, path, "documents"), shards=16)
@@ -41,3 +47,46 @@ def deduplicate_documents(spark: SparkSession, path: str) -> DataFrame:
     docs = _read(spark, path, "documents").select("doc_id", "text")
     return exact_dedup.mark_copies(docs).select(
         "doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def encode_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Token count and digests of every document's ids and of the text decoded from them."""
+    docs = _read(spark, path, "documents").select("doc_id", "text")
+    return bpe.encode_and_decode(docs).select(
+        "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def pack_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2048 tokens."""
+    docs = _read(spark, path, "documents").select("doc_id", "text")
+    return packing.pack(docs).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+        "sequence_id", "offset")
+
+
+def group_near_copies(spark: SparkSession, path: str) -> DataFrame:
+    """For every document, the group of near-copies that it belongs to."""
+    return near_dedup.group_near_copies(_read(spark, path, "documents").select("doc_id", "text"))
+
+
+def identify_languages(spark: SparkSession, path: str) -> DataFrame:
+    """The main language of every document, learned from three quarters of them."""
+    docs = _read(spark, path, "documents")
+    model = language.fit(docs.select("doc_id", "text", "lang").filter(~held_out()))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def score_quality(spark: SparkSession, path: str) -> DataFrame:
+    """A quality score for every document, learned from three quarters of the labelled ones."""
+    docs = _read(spark, path, "documents").select("doc_id", "text")
+    model = quality_model.fit(docs, _read(spark, path, "labels").filter(~held_out()))
+    return quality_model.rate(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def remove_boilerplate(spark: SparkSession, path: str) -> DataFrame:
+    """Every document without the lines that ten or more sources have in common."""
+    docs = _read(spark, path, "documents").select("doc_id", "source", "text")
+    return line_dedup.remove_boilerplate(docs)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from tavola.llm.columns import unused
-from tavola.llm.text_batch import SPACE, TextBatch, chunks, mix, windows
+from tavola.llm.text_batch import SPACE, Spans, TextBatch, chunks, mix, windows
 
 #: Buckets of hashed n-grams. Bounds what the driver and each task hold of a model.
 BUCKETS = 1 << 14
@@ -80,12 +80,10 @@ def fit(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "t
     return np.log(share[0] / share[1])
 
 
-def _repeated_words(batch: TextBatch, words) -> np.ndarray:
-    """Per text, the words that lie in a window of words found twice or more in it."""
+def repeated_words(batch: TextBatch, words: Spans) -> np.ndarray:
+    """Whether each word lies in a window of words that its text has twice or more."""
     hashes = batch.hashes(words)
     grams, first = windows(hashes, words.text, REPEAT_WINDOW)
-    if not len(grams):
-        return np.zeros(batch.n, np.int64)
     grams = mix(grams ^ mix(words.text[first].astype(np.uint64)))
     order = np.argsort(grams)
     same = grams[order][1:] == grams[order][:-1]
@@ -94,7 +92,7 @@ def _repeated_words(batch: TextBatch, words) -> np.ndarray:
     cover = np.zeros(len(hashes) + 1, np.int64)
     np.add.at(cover, first[again], 1)
     np.add.at(cover, first[again] + REPEAT_WINDOW, -1)
-    return np.bincount(words.text[np.cumsum(cover[:-1]) > 0], minlength=batch.n)
+    return np.cumsum(cover[:-1]) > 0
 
 
 def _duplicate_lines(batch: TextBatch) -> np.ndarray:
@@ -121,8 +119,9 @@ def measure_batch(texts: pa.Array, ratios: np.ndarray) -> pa.StructArray:
         bucket, text = _ngrams(TextBatch(part, lower=True))
         total = np.bincount(text, ratios[bucket], minlength=batch.n)
         score = total / np.maximum(np.bincount(text, minlength=batch.n), 1)
-        parts.append([words.per_text(batch.n), chars, symbols, _duplicate_lines(batch),
-                      _repeated_words(batch, words), score])
+        again = np.bincount(words.text[repeated_words(batch, words)], minlength=batch.n)
+        parts.append([words.per_text(batch.n), chars, symbols, _duplicate_lines(batch), again,
+                      score])
     columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0)] * len(MEASURES)
     return pa.StructArray.from_arrays(
         [pa.array(c, pa.float64() if f.dataType == T.DoubleType() else pa.int64())

@@ -17,6 +17,9 @@ from tavola.llm.text_batch import SPACE, Spans, TextBatch, chunks, mix, windows
 
 #: Buckets of hashed n-grams. Bounds what the driver and each task hold of a model.
 BUCKETS = 1 << 14
+#: Labelled texts that the trusted model is fitted on, at most. Their identifiers are sent
+#: to all tasks, so that no text has to be moved. The raw model covers every text.
+TRUSTED_TEXTS = 20_000
 #: Texts with a lower score are rejected.
 THRESHOLD = -0.25
 MIN_WORDS = 20
@@ -59,15 +62,18 @@ def _count(batches):
         names=["bucket", "trusted", "raw"])
 
 
-def fit(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> np.ndarray:
+def fit(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
+        limit: int = TRUSTED_TEXTS) -> np.ndarray:
     """Log-likelihood ratio of each n-gram bucket, from all rows of `docs`.
 
-    `trusted` names the trusted texts by `key`. Returns one number per bucket. Without
-    trusted texts or without any text all ratios are 0, and every text scores 0.
+    `trusted` names the trusted texts by `key`; of more than `limit`, a hash of the key
+    chooses. Returns one number per bucket. Without trusted texts or without any text all
+    ratios are 0, and every text scores 0.
     """
     flag = unused(docs, "trusted")[0]
-    ids = trusted.select(key).distinct().withColumn(flag, F.lit(True))
-    rows = docs.select(key, text).join(ids, key, "left").select(
+    ids = (trusted.select(key).distinct().orderBy(F.xxhash64(F.lit(2), key), key).limit(limit)
+           .withColumn(flag, F.lit(True)))
+    rows = docs.select(key, text).join(F.broadcast(ids), key, "left").select(
         F.col(text).cast("string"), F.coalesce(flag, F.lit(False)))
     counts = np.zeros((2, BUCKETS))
     for row in (rows.mapInArrow(_count, "bucket long, trusted long, raw long")

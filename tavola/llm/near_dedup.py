@@ -2,8 +2,9 @@
 
 Every set of shingles gets a similarity sketch, in which two sets agree at a position as
 often as they are similar. Sets that agree in a whole band of positions are compared in
-full. Groups of copies stay cheap: a set is first compared with one member of each band's
-bucket, and pairs are formed only between sets that this has not yet joined.
+full. Groups of copies stay cheap: a set is first compared with one or two members of each
+band's bucket, and pairs are formed only between sets that this has not yet joined, and
+that can be similar by what each has that no other set has.
 """
 
 from __future__ import annotations
@@ -122,16 +123,33 @@ def _size_fits(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough. Sets are made for their texts alone."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct()
-    sets = cut_lineage(docs.select(key, F.col(text).cast("string").alias("text"))
-                       .join(nodes, key, "left_semi").select(key, _shingles("text").alias("items")))
-    of = lambda side: sets.select(F.col(key).alias(side), F.col("items").alias(f"{side}_items"))
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs `a, b` whose full sets (`first, items`) are similar enough."""
+    of = lambda side: sets.select(F.col("first").alias(side), F.col("items").alias(f"{side}_items"))
     both = pairs.join(of("a"), "a").join(of("b"), "b")
     shared = F.size(F.array_intersect("a_items", "b_items"))
     union = F.size("a_items") + F.size("b_items") - shared
-    return both.filter(100 * shared >= percent * union).select("a", "b").distinct()
+    return cut_lineage(both.filter(100 * shared >= percent * union).select("a", "b").distinct())
+
+
+def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of buckets whose sets aren't all in one component, with both components:
+    their own, and `main`, the largest of the bucket."""
+    labels = connected(links).withColumnRenamed("node", "first")
+    placed = (members.join(labels, "first", "left")
+              .withColumn("component", F.coalesce("component", "first")))
+    main = (placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"),
+                                   F.max_by("component", "n").alias("main"))
+            .filter("parts > 1").drop("parts"))
+    return cut_lineage(placed.join(main, "bucket"))
+
+
+def _can_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can be similar enough, given what each has that no other set has."""
+    rest = [F.col(f"{x}.n_shingles") - F.col(f"{x}.own") for x in (a, b)]
+    union = F.col(f"{a}.own") + F.col(f"{b}.own") + F.greatest(*rest)
+    return 100 * F.least(*rest) >= percent * union
 
 
 def group_near_copies(docs: DataFrame, percent: int = SIMILAR_PERCENT, key: str = "doc_id",
@@ -157,36 +175,54 @@ def group_near_copies(docs: DataFrame, percent: int = SIMILAR_PERCENT, key: str
                    F.min(F.struct("first", "n_shingles")).alias("pivot")).filter("members > 1"))
     members = cut_lineage(banded.join(shared.drop("members"), "bucket"))
 
+    nodes = members.select(F.col("first").alias(key)).distinct()
+    items = cut_lineage(docs.select(key, F.col(text).cast("string").alias("text"))
+                        .join(nodes, key, "left_semi")
+                        .select(F.col(key).alias("first"), _shingles("text").alias("items")))
+
     # First each set with one member of its buckets.
-    stars = members.filter((F.col("first") != F.col("pivot.first")) & _size_fits(
+    compared = members.filter((F.col("first") != F.col("pivot.first")) & _size_fits(
         F.col("n_shingles"), F.col("pivot.n_shingles"), percent))
-    stars = cut_lineage(stars.select(F.col("pivot.first").alias("a"), F.col("first").alias("b"))
-                        .distinct())
-    links = cut_lineage(_verified(stars, docs, key, text, percent))
+    compared = cut_lineage(compared.select(F.col("pivot.first").alias("a"),
+                                           F.col("first").alias("b")).distinct())
+    links = _verified(compared, items, percent)
+
+    # In the buckets that this leaves open, with the member that has the least of its own:
+    # among edited copies, that is the one nearest to all others.
+    members = members.drop("pivot")
+    open_ = _unsettled(members, links)
+    own = (items.join(open_.select("first").distinct(), "first", "left_semi")
+           .select("first", F.explode("items").alias("item")).groupBy("item")
+           .agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("first")).filter("n = 1")
+           .groupBy("first").agg(F.count(F.lit(1)).alias("own")))
+    members = cut_lineage(members.join(open_.select("bucket").distinct(), "bucket", "left_semi")
+                          .join(own, "first", "left").fillna(0, ["own"])
+                          .join(sets.select("first", "bands"), "first"))
+    center = members.groupBy("bucket").agg(F.min(F.struct("own", "first", "n_shingles")).alias("y"))
+    near = (members.alias("x").join(center, "bucket")
+            .filter((F.col("x.first") != F.col("y.first")) & _can_be_similar("x", "y", percent))
+            .select(F.least("x.first", "y.first").alias("a"),
+                    F.greatest("x.first", "y.first").alias("b")).distinct()
+            .join(compared, ["a", "b"], "left_anti"))
+    near = cut_lineage(near)
+    links = links.union(_verified(near, items, percent))
 
     # Then the pairs that share a bucket, but no component yet. The largest component of a
     # bucket needs no pairs of its own.
-    labels = connected(links)
-    placed = (members.join(labels.withColumnRenamed("node", "first"), "first", "left")
-              .select("bucket", "first", "n_shingles",
-                      F.coalesce("component", "first").alias("component")))
-    sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = (sizes.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"),
-                                        F.max_by("component", "n").alias("main"))
-            .filter("parts > 1").drop("parts"))
-    placed = cut_lineage(placed.join(main, "bucket"))
-    one, other = placed.filter("component <> main").alias("x"), placed.alias("y")
-    pairs = (one.join(other, F.col("x.bucket") == F.col("y.bucket"))
-             .filter((F.col("x.component") != F.col("y.component"))
-                     & ((F.col("y.component") == F.col("y.main"))
-                        | (F.col("x.first") < F.col("y.first")))
-                     & _size_fits(F.col("x.n_shingles"), F.col("y.n_shingles"), percent))
+    open_ = _unsettled(members, links)
+    one, other = open_.filter("component <> main").alias("x"), open_.alias("y")
+    pairs = (one.join(other, (F.col("x.bucket") == F.col("y.bucket"))
+                      & (F.col("x.component") != F.col("y.component"))
+                      & ((F.col("y.component") == F.col("y.main"))
+                         | (F.col("x.first") < F.col("y.first")))
+                      & _can_be_similar("x", "y", percent)
+                      # Of the buckets that a pair shares, one forms it.
+                      & (F.array_min(F.array_intersect("x.bands", "y.bands"))
+                         == F.col("x.bucket")))
              .select(F.least("x.first", "y.first").alias("a"),
                      F.greatest("x.first", "y.first").alias("b")).distinct()
-             .join(stars, ["a", "b"], "left_anti"))
-    more = cut_lineage(_verified(cut_lineage(pairs), docs, key, text, percent))
-    if more.take(1):
-        labels = connected(links.union(more))
+             .join(compared.union(near), ["a", "b"], "left_anti"))
+    labels = connected(links.union(_verified(cut_lineage(pairs), items, percent)))
 
     first = sets.select(*same_set, "first").join(
         labels.withColumnRenamed("node", "first"), "first", "left").select(

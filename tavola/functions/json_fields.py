@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-NUMBER = "decimal(38,9)"
+# Keeps 18 decimals and all bigint values; larger numbers count as the largest.
+NUMBER = "decimal(38,18)"
+LARGEST = "99999999999999999999"
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -41,9 +43,15 @@ def json_bool(v: Column, path: str) -> Column:
 
 def json_number(v: Column, path: str) -> Column:
     """The field as a decimal when it is a JSON number or a numeric string; else null."""
-    t = json_type(v, path)
+    return typed_number(v, json_type(v, path), path)
+
+
+def typed_number(v: Column, t: Column, path: str = "$") -> Column:
+    """`json_number` of a field whose JSON type `t` is already known."""
     numeric = t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
-    return (F.when(numeric, F.try_variant_get(v, path, NUMBER))
+    largest = F.lit(LARGEST).cast(NUMBER)
+    beyond = F.when(F.try_variant_get(v, path, "double") > 0, largest).otherwise(-largest)
+    return (F.when(numeric, F.coalesce(F.try_variant_get(v, path, NUMBER), beyond))
             .when(t == "STRING", F.try_variant_get(v, path, "string").try_cast(NUMBER)))
 
 

@@ -8,11 +8,14 @@ tables write a new committed version under the session's shared work folder
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tavola.operators import integrity, menu, orders, reports, reservations, seating, validation
 from tavola.plans import bookings, customers, menu_changes, order_changes, seating_changes
 from tavola.plans import replay
+from tavola.plans.common import Change, store_change
 from tavola.sources import io, requests
 from tavola.sources.storage import scratch_path
 from tavola.sources.tables import Tables, load_tables
@@ -27,6 +30,12 @@ def _t(spark: SparkSession, path: str) -> Tables:
     return load_tables(spark, path)
 
 
+def _stored(spark: SparkSession, path: str, command: Callable[[Tables], Change]) -> DataFrame:
+    """Applies a command batch, stores the tables it changed and returns its outcomes."""
+    t = _t(spark, path)
+    return store_change(t, command(t), scratch_path(spark, "tables"))
+
+
 # Sources and sinks
 def load_tables_report(spark: SparkSession, path: str) -> DataFrame:
     return io.table_shapes(_t(spark, path))
@@ -114,11 +123,11 @@ def category_item_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def add_menu_items(spark: SparkSession, path: str) -> DataFrame:
-    return menu_changes.add_menu_items(_t(spark, path)).outcomes
+    return _stored(spark, path, menu_changes.add_menu_items)
 
 
 def set_menu_availability(spark: SparkSession, path: str) -> DataFrame:
-    return menu_changes.set_menu_availability(_t(spark, path)).outcomes
+    return _stored(spark, path, menu_changes.set_menu_availability)
 
 
 # Customers
@@ -131,7 +140,7 @@ def match_customers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def find_or_create_customers(spark: SparkSession, path: str) -> DataFrame:
-    return customers.find_or_create_customers(_t(spark, path)).outcomes
+    return _stored(spark, path, customers.find_or_create_customers)
 
 
 def customer_match_groups(spark: SparkSession, path: str) -> DataFrame:
@@ -176,19 +185,19 @@ def validate_transitions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def place_orders(spark: SparkSession, path: str) -> DataFrame:
-    return order_changes.place_orders(_t(spark, path)).outcomes
+    return _stored(spark, path, order_changes.place_orders)
 
 
 def advance_orders(spark: SparkSession, path: str) -> DataFrame:
-    return order_changes.advance_orders(_t(spark, path)).outcomes
+    return _stored(spark, path, order_changes.advance_orders)
 
 
 def cancel_orders(spark: SparkSession, path: str) -> DataFrame:
-    return order_changes.cancel_orders(_t(spark, path)).outcomes
+    return _stored(spark, path, order_changes.cancel_orders)
 
 
 def record_payments(spark: SparkSession, path: str) -> DataFrame:
-    return order_changes.record_payments(_t(spark, path)).outcomes
+    return _stored(spark, path, order_changes.record_payments)
 
 
 # Reports
@@ -242,11 +251,11 @@ def reservation_conflicts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def book_reservations(spark: SparkSession, path: str) -> DataFrame:
-    return bookings.book_reservations(_t(spark, path)).outcomes
+    return _stored(spark, path, bookings.book_reservations)
 
 
 def set_reservation_status(spark: SparkSession, path: str) -> DataFrame:
-    return bookings.set_reservation_status(_t(spark, path)).outcomes
+    return _stored(spark, path, bookings.set_reservation_status)
 
 
 def upcoming_reservations(spark: SparkSession, path: str) -> DataFrame:
@@ -271,7 +280,7 @@ def derive_table_status(spark: SparkSession, path: str) -> DataFrame:
 
 
 def set_table_status(spark: SparkSession, path: str) -> DataFrame:
-    return seating_changes.set_table_status(_t(spark, path)).outcomes
+    return _stored(spark, path, seating_changes.set_table_status)
 
 
 def eligible_tables(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tavola.sources.io import write_tables
 from tavola.sources.storage import shared_dir
 from tavola.sources.tables import Tables
 
@@ -33,6 +34,18 @@ class Change:
         return self._tables
 
 
+def store_change(before: Tables, change: Change, target: str) -> DataFrame:
+    """Stores the tables that a batch of commands changed and returns its outcomes.
+
+    The changed tables become one new committed version under `target`; the stored
+    snapshot that the commands were applied to stays as it is.
+    """
+    after = change.tables
+    changed = tuple(n for n, df in after.frames.items() if df is not before.frames.get(n))
+    write_tables(after, target, names=changed)
+    return change.outcomes
+
+
 def max_id(df: DataFrame, col: str = "id") -> DataFrame:
     """One-row DataFrame `_id_base`: the largest `col` of `df`, 0 when empty."""
     return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("bigint").alias("_id_base"))

@@ -8,7 +8,7 @@ JSON number or a numeric string. Everything runs as built-in JVM expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 # Keeps 18 decimals and all bigint values; larger numbers count as the largest.
 NUMBER = "decimal(38,18)"
@@ -16,9 +16,19 @@ LARGEST = "99999999999999999999"
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def parse_body(body: Column | str) -> Column:
-    """VARIANT of the body text; null when it is not valid JSON."""
-    return F.try_parse_json(body if isinstance(body, Column) else F.col(body))
+def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Adds `name`, the VARIANT of the text; null when the text is not one whole JSON value.
+
+    Spark's parser stops behind the first value and overlooks what follows. The text is
+    therefore read as the first entry of a list that its own hash must end.
+    """
+    mark = F.xxhash64(text)
+    closed = F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))
+    # A column of its own, so that the text is parsed once for the three reads below.
+    df = df.withColumn(name, F.try_parse_json(closed))
+    whole = ((F.size(F.try_variant_get(name, "$", "array<variant>")) == 2)
+             & (F.try_variant_get(name, "$[1]", "bigint") == mark))
+    return df.withColumn(name, F.when(whole, F.try_variant_get(name, "$[0]", "variant")))
 
 
 def json_type(v: Column, path: str = "$") -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tavola.functions.json_fields import is_object, json_string, parse_body
+from tavola.functions.json_fields import is_object, json_string, with_parsed
 from tavola.functions.text import clean_text
 from tavola.sources.tables import Tables
 
@@ -62,7 +62,7 @@ def commands(t: Tables, kind: str | None = None) -> DataFrame:
             .withColumn("target_id", F.when(F.col("kind") != "unknown", _target_id())))
     if kind is not None:
         reqs = reqs.filter(F.col("kind") == kind)
-    return reqs.withColumn("v", parse_body("body"))
+    return with_parsed(reqs, "body", "v")
 
 
 def parse_requests(t: Tables) -> DataFrame:

@@ -19,9 +19,10 @@ class SchemaMismatch(ValueError):
     """A stored table does not carry the declared columns and types."""
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Dates and times are computed in UTC; pin the session time zone."""
+def pin_settings(spark: SparkSession) -> None:
+    """Dates and times are computed in UTC; of a key that a request body repeats, the last counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 FORMATS = ("parquet", "orc", "json", "avro")
@@ -88,11 +89,11 @@ def load_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> Tables:
     table, in Parquet by default (or ORC, Avro when its package is present, JSON)."""
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt}; use one of {FORMATS}")
-    ensure_utc(spark)
+    pin_settings(spark)
     return Tables(spark, path, fmt=fmt)
 
 
 def from_frames(spark: SparkSession, **frames: DataFrame) -> Tables:
     """Bundle of in-memory DataFrames, for callers that build tables themselves."""
-    ensure_utc(spark)
+    pin_settings(spark)
     return Tables(spark, None, dict(frames))

@@ -77,6 +77,16 @@ def test_parse_requests_kinds_and_flags(spark):
     assert got[4].kind == "unknown"
 
 
+def test_a_body_is_one_whole_json_object(spark):
+    # bodies damaged on purpose
+    bodies = ['{"status":"paid"} junk', '{"status":"paid","status":"served"}', '{"status":"a"},{}',
+              '{}] x', "", '{"status":', "[]", ' {"status":"b"}\n']
+    t = make_tables(spark, api_requests=[request(i, "PUT", "/orders/1", b)
+                                         for i, b in enumerate(bodies)])
+    got = {r.seq: r.status for r in requests.parse_requests(t).collect() if r.body_ok}
+    assert got == {1: "served", 7: "b"}
+
+
 def test_contacts_trim_and_lower(spark):
     body = {"customer_name": "  Ana\t", "customer_phone": "  ",
             "customer_email": " A@X.COM ", "table_id": 1, "items": []}

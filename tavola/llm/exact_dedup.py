@@ -52,9 +52,10 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     `kept` is true for the row whose identifier the group keeps. Null texts count as
     empty texts. Rows that repeat an identifier and its text are all marked alike.
     Rows without an identifier are kept only where no row of the group has one.
+    Columns named like the new ones are replaced.
     """
+    docs = docs.drop("digest", "keep_id", "group_size", "kept")
     digest, verified = unused(docs, "digest", "verified")
-    docs = docs.drop("keep_id", "group_size", "kept")
     groups = (text_groups(docs, key, text, keep)
               .withColumnsRenamed({"digest": digest, "verified": verified}))
     return (docs.withColumn(digest, _digest(text)).withColumn(verified, _check(text))

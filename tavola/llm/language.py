@@ -26,6 +26,7 @@ CHAIN_WORDS = 2048
 WEIGHTS = 1 << 16
 NGRAM = 3
 CHUNK_BYTES = 2 << 20
+TRAINING_CHUNK_BYTES = 1 << 17
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[i for i in range(256) if i > 127 or chr(i).isalpha()]] = True
@@ -124,6 +125,23 @@ class Model:
         return mean.argmax(axis=1), mean.max(axis=1)
 
 
+def _training_features(texts: list[str]) -> tuple[np.ndarray, ...]:
+    """Words per text; weights of words and affixes; n-gram weights, and their number per word.
+
+    The texts are read in short stretches and the numbers kept narrow, as all of this
+    stays in the driver's memory while it trains.
+    """
+    parts = []
+    for part in chunks(pa.array(texts, pa.string()), TRAINING_CHUNK_BYTES):
+        batch = TextBatch(part, lower=True)
+        words, fixed, grams, word = word_features(batch)
+        parts.append((words.per_text(batch.n), fixed.astype(np.int32), grams.astype(np.int32),
+                      np.bincount(word, minlength=len(words))))
+    if not parts:
+        return np.zeros(0, int), np.zeros((5, 0), int), np.zeros(0, int), np.zeros(0, int)
+    return tuple(np.concatenate(column, axis=-1) for column in zip(*parts))
+
+
 def train(texts: list[str], labels: list[str], steps: int = 120, stretch: int = 20,
           seed: int = 5) -> Model:
     """Fits the field to texts with one language each.
@@ -134,16 +152,14 @@ def train(texts: list[str], labels: list[str], steps: int = 120, stretch: int =
     languages = sorted(set(labels))
     k = len(languages)
     model = Model(languages, np.zeros((WEIGHTS, k), np.float32), np.zeros((k, k), np.float32))
-    batch = TextBatch(pa.array(texts, pa.string()), lower=True)
-    words, fixed, grams, word = word_features(batch)
-    n = words.per_text(batch.n)
-    if k < 2 or not len(words):
+    n, fixed, grams, per_word = _training_features(texts)
+    if k < 2 or not len(per_word):
         return model
     truth = np.searchsorted(languages, labels)
     first = np.cumsum(n) - n
     pieces = np.array([f + np.resize(np.arange(i, min(i + stretch, m)), stretch)
                        for f, m in zip(first, n) for i in range(0, m, stretch)])
-    per_word = np.bincount(word, minlength=len(words))
+    truth = np.repeat(truth, n)
     gram_start = np.cumsum(per_word) - per_word
     rng = np.random.default_rng(seed)
     seen = np.full((WEIGHTS, k), 1e-6, np.float32)
@@ -162,7 +178,7 @@ def train(texts: list[str], labels: list[str], steps: int = 120, stretch: int =
         f = fixed[:, at]
         likely, pairs = forward_backward(model.evidence(f, g, own), start, size,
                                          np.exp(model.change))
-        label = truth[words.text[at]]
+        label = truth[at]
         slope = likely.astype(np.float64)
         slope[np.arange(len(at)), label] -= 1
         index = np.concatenate([f.ravel(), g])

@@ -66,8 +66,10 @@ def pack_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def group_near_copies(spark: SparkSession, path: str) -> DataFrame:
-    """For every document, the group of near-copies that it belongs to."""
-    return near_dedup.group_near_copies(_read(spark, path, "documents").select("doc_id", "text"))
+    """For every document, the group of documents that it is linked to by a similarity of
+    0.85 or more."""
+    docs = _read(spark, path, "documents").select("doc_id", "text")
+    return near_dedup.group_near_copies(docs, percent=85)
 
 
 def identify_languages(spark: SparkSession, path: str) -> DataFrame:

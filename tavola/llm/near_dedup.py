@@ -20,11 +20,11 @@ from tavola.plans.common import cut_lineage
 from tavola.sources.storage import scratch_path
 
 SHINGLE_WORDS = 5
-SIMILAR_PERCENT = 85
-#: Positions are compared in bands. Of pairs with a similarity of 0.85, one in two
+SIMILAR_PERCENT = 80
+#: Positions are compared in bands. Of pairs with a similarity of 0.8, one in twenty
 #: million agrees in no band; of more similar ones, fewer.
-BANDS = 25
-BAND_POSITIONS = 5
+BANDS = 32
+BAND_POSITIONS = 4
 POSITIONS = BANDS * BAND_POSITIONS
 _EMPTY = np.int64(1 << 40)
 

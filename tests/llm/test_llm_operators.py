@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tavola.llm import (bpe, chat, exact_dedup, language, line_dedup, near_dedup, packing,
                         quality_model, quality_rules, sharding)
 
@@ -83,7 +84,8 @@ def test_packed_pieces_fill_sequences_without_gaps(docs, empty):
     assert packing.pack(empty).count() == 0
 
 
-def test_near_copies_equal_brute_force(spark, docs, empty):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_copies_equal_brute_force(spark, docs, empty, percent):
     rng = np.random.default_rng(1)
     base = [f"w{i}" for i in rng.integers(0, 500, 120)]
     texts = list(TEXTS)
@@ -99,15 +101,24 @@ def test_near_copies_equal_brute_force(spark, docs, empty):
     label = list(range(len(texts)))
     for _ in texts:
         for a, b in combinations(range(len(texts)), 2):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 label[a] = label[b] = min(label[a], label[b])
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"])
-             for r in near_dedup.group_near_copies(rows).collect()}
+             for r in near_dedup.group_near_copies(rows, percent).collect()}
     assert found == {i: (len(s), label[i]) for i, s in enumerate(sets)}
     assert near_dedup.group_near_copies(empty).count() == 0
 
 
+def test_corpus_keeps_one_of_texts_with_a_similarity_of_four_fifths(spark):
+    words = [f"w{i}" for i in range(120)]
+    changed = lambda *at: " ".join("new" if i in at else w for i, w in enumerate(words))
+    rows = spark.createDataFrame(  # similarities with the first: 106 / 126 and 101 / 131
+        [(0, changed()), (1, changed(30, 60)), (2, changed(20, 45, 90))], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, rows, "")
+    assert {r["doc_id"] for r in kept.collect()} == {0, 2}
+
+
 def test_exact_copies(docs, empty):
     marked = {r["doc_id"]: r for r in exact_dedup.mark_copies(docs).collect()}
     assert len(marked) == len(TEXTS)

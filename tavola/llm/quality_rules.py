@@ -17,9 +17,9 @@ from tavola.llm.text_batch import SPACE, Spans, TextBatch, chunks, mix, windows
 
 #: Buckets of hashed n-grams. Bounds what the driver and each task hold of a model.
 BUCKETS = 1 << 14
-#: Labelled texts that the trusted model is fitted on, at most. Their identifiers are sent
-#: to all tasks, so that no text has to be moved. The raw model covers every text.
-TRUSTED_TEXTS = 20_000
+#: Up to so many identifiers of trusted texts are sent to all tasks, so that nothing else has
+#: to be moved. With more, the n-gram counts of each text are moved to meet them.
+SENT_IDS = 1_000_000
 #: Texts with a lower score are rejected.
 THRESHOLD = -0.25
 MIN_WORDS = 20
@@ -62,23 +62,58 @@ def _count(batches):
         names=["bucket", "trusted", "raw"])
 
 
+@F.arrow_udf(T.BinaryType())
+def _buckets(texts: pa.Array) -> pa.Array:
+    """The bucket of every n-gram of each text, in order, as 16-bit numbers."""
+    out = []
+    for part in chunks(texts):
+        bucket, text = _ngrams(TextBatch(part, lower=True))
+        order = np.lexsort((bucket, text))
+        ends = np.cumsum(np.bincount(text, minlength=len(part)))[:-1]
+        out += [x.tobytes() for x in np.split(bucket[order].astype(np.uint16), ends)]
+    return pa.array(out, pa.binary())
+
+
+def _add_up(batches):
+    """Per task: the number of n-grams in each bucket, from what `_buckets` made."""
+    total = np.zeros(BUCKETS, np.int64)
+    for record in batches:
+        for buckets in record.column(0):
+            total += np.bincount(np.frombuffer(buckets.as_py(), np.uint16), minlength=BUCKETS)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(total)],
+                                     names=["bucket", "trusted"])
+
+
 def fit(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
-        limit: int = TRUSTED_TEXTS) -> np.ndarray:
+        sent_ids: int = SENT_IDS) -> np.ndarray:
     """Log-likelihood ratio of each n-gram bucket, from all rows of `docs`.
 
-    `trusted` names the trusted texts by `key`; of more than `limit`, a hash of the key
-    chooses. Returns one number per bucket. Without trusted texts or without any text all
-    ratios are 0, and every text scores 0.
+    `trusted` names the trusted texts by `key`; all of them count. `sent_ids` only decides
+    how they are found. Returns one number per bucket. Without trusted texts or without any
+    text all ratios are 0, and every text scores 0.
     """
     flag = unused(docs, "trusted")[0]
-    ids = (trusted.select(key).distinct().orderBy(F.xxhash64(F.lit(2), key), key).limit(limit)
-           .withColumn(flag, F.lit(True)))
-    rows = docs.select(key, text).join(F.broadcast(ids), key, "left").select(
-        F.col(text).cast("string"), F.coalesce(flag, F.lit(False)))
+    ids = trusted.select(key).distinct()
+    few = ids.limit(sent_ids + 1).count() <= sent_ids
+    value = F.col(text).cast("string")
+    if few:
+        rows = docs.select(key, text).join(
+            F.broadcast(ids.withColumn(flag, F.lit(True))), key, "left").select(
+            value, F.coalesce(flag, F.lit(False)))
+    else:
+        rows = docs.select(value, F.lit(False))
+    sums = (rows.mapInArrow(_count, "bucket long, trusted long, raw long")
+            .groupBy("bucket").agg(F.sum("trusted"), F.sum("raw")))
     counts = np.zeros((2, BUCKETS))
-    for row in (rows.mapInArrow(_count, "bucket long, trusted long, raw long")
-                .groupBy("bucket").agg(F.sum("trusted"), F.sum("raw")).collect()):
+    for row in sums.collect():
         counts[:, row[0]] = row[1:]
+    if not few:
+        # Not deterministic for Spark, so that it doesn't move the texts and count afterwards.
+        counted = docs.select(key, _buckets.asNondeterministic()(value).alias("buckets"))
+        found = (counted.join(ids, key, "left_semi")
+                 .select("buckets").mapInArrow(_add_up, "bucket long, trusted long"))
+        for bucket, n in found.groupBy("bucket").agg(F.sum("trusted")).collect():
+            counts[0, bucket] = n
     if not counts[0].sum():
         return np.zeros(BUCKETS)
     # Half a count for each bucket keeps unseen n-grams finite.

@@ -156,6 +156,16 @@ def test_rule_measures_equal_a_plain_count(docs, empty):
     assert quality_rules.apply_rules(empty, quality_rules.fit(empty, empty)).count() == 0
 
 
+def test_every_trusted_text_counts(spark):
+    rows = spark.range(20_500).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"))
+    trusted = rows.filter("doc_id % 41 < 40 or doc_id < 5000")
+    same = quality_rules.fit(rows, rows)
+    assert np.abs(same).max() < 1e-9  # all texts are trusted, so both models are the same
+    sent, moved = (quality_rules.fit(rows, trusted, sent_ids=n) for n in (1_000_000, 10))
+    assert sent.any() and np.array_equal(sent, moved)
+
+
 def test_models_on_held_out_documents(spark, data_dir, docs, empty):
     rows = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")

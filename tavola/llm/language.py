@@ -11,14 +11,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from tavola.llm.columns import unused
 from tavola.llm.text_batch import Spans, TextBatch, chunks, mix
 
 UNKNOWN = "und"
-#: Labelled texts that the model is fitted on, at most. Bounds what the driver holds.
+#: Labelled texts that the model is fitted on, at most, besides those that a rare language
+#: needs to have its least number. Bounds what the driver holds.
 TRAINING_TEXTS = 800
+LEAST_TEXTS = 20
 #: Texts with a lower score have no clear language.
 CLEAR_SCORE = 0.3
 #: A longer text is labelled as several chains, one after the other.
@@ -196,9 +198,17 @@ def train(texts: list[str], labels: list[str], steps: int = 120, stretch: int =
 
 def fit(labelled: DataFrame, limit: int = TRAINING_TEXTS, key: str = "doc_id",
         text: str = "text", lang: str = "lang") -> Model:
-    """Fits a model on `limit` rows with a text and a language, chosen by a hash of the key."""
+    """Fits a model on `limit` rows with a text and a language, chosen by a hash of the key.
+
+    A language with fewer than `LEAST_TEXTS` rows among them gets more, as far as it has any.
+    """
     rows = labelled.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    chosen = rows.select(key).distinct().orderBy(F.xxhash64(F.lit(3), key), key).limit(limit)
+    order = F.xxhash64(F.lit(3), key), F.col(key)
+    place = unused(labelled, "place")[0]
+    least = (rows.select(key, lang).distinct()
+             .withColumn(place, F.row_number().over(Window.partitionBy(lang).orderBy(*order)))
+             .filter(F.col(place) <= LEAST_TEXTS).select(key))
+    chosen = rows.select(key).distinct().orderBy(*order).limit(limit).union(least).distinct()
     sample = rows.join(F.broadcast(chosen), key).select(key, text, lang).orderBy(key, lang).collect()
     return train([r[1] for r in sample], [str(r[2]) for r in sample])
 

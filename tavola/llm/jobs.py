@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tavola.llm import (bpe, exact_dedup, language, line_dedup, near_dedup, packing,
-                        quality_model, quality_rules, sharding)
+from tavola.llm import (bpe, exact_dedup, language, line_dedup, near_dedup, neighbours, packing,
+                        quality_model, quality_rules, search, sharding)
 from tavola.llm.columns import text_or_empty
+from tavola.sources.storage import scratch_path
 
 
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -92,3 +93,21 @@ def remove_boilerplate(spark: SparkSession, path: str) -> DataFrame:
     """Every document without the lines that ten or more sources have in common."""
     docs = _read(spark, path, "documents").select("doc_id", "source", "text")
     return line_dedup.remove_boilerplate(docs)
+
+
+def search_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best, by a ranked search for its text.
+
+    The index of all documents is stored in the shared folder first.
+    """
+    stored = scratch_path(spark, "search-index")
+    search.build_index(_read(spark, path, "documents")).write.parquet(stored)
+    found = search.search(spark.read.parquet(stored), _read(spark, path, "benchmark"), k=10)
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
+
+
+def find_neighbours(spark: SparkSession, path: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    vectors = _read(spark, path, "embeddings")
+    found = neighbours.nearest(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")

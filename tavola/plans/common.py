@@ -4,16 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tavola.sources.io import write_tables
+from tavola.sources.io import write_changes
 from tavola.sources.storage import shared_dir
 from tavola.sources.tables import Tables
 
-# Target number of seq ranges when numbering rows; the per-range count table
-# has at most this many rows, which bounds what is broadcast back.
-RANK_BUCKETS = 4096
-
 
 class Change:
     """The tables after a batch of commands and one outcome row per command.
@@ -35,14 +31,12 @@ class Change:
 
 
 def store_change(before: Tables, change: Change, target: str) -> DataFrame:
-    """Stores the tables that a batch of commands changed and returns its outcomes.
+    """Stores what a batch of commands added or changed and returns its outcomes.
 
-    The changed tables become one new committed version under `target`; the stored
-    snapshot that the commands were applied to stays as it is.
+    The tables become one new committed version under `target`; the stored snapshot that
+    the commands were applied to stays as it is.
     """
-    after = change.tables
-    changed = tuple(n for n, df in after.frames.items() if df is not before.frames.get(n))
-    write_tables(after, target, names=changed)
+    write_changes(before, change.tables, target)
     return change.outcomes
 
 
@@ -51,34 +45,29 @@ def max_id(df: DataFrame, col: str = "id") -> DataFrame:
     return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("bigint").alias("_id_base"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    setting = str(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
+
+
 def rank_by(df: DataFrame, order_cols: list[str], out: str = "rank") -> DataFrame:
     """Adds `out` = 1, 2, … in `order_cols` order, without a single-partition sort.
 
-    The first order column (numeric) is cut into at most RANK_BUCKETS equal
-    value ranges; rows are numbered inside their range by a window partitioned
-    on the range, and a running total of the range sizes (a table of at most
-    RANK_BUCKETS rows) gives each range its offset. The result is repeatable:
-    it depends only on the values, not on partitioning or task order. The input
-    is checkpointed first, so calling this runs a job.
+    Spark cuts the rows into ranges of about equal row counts. Rows are numbered inside
+    their range, and a running total of the range sizes (one row per range) gives each
+    range its first number. The result depends only on the values. The input is
+    checkpointed with its ranges, so calling this runs a job.
     """
-    key = order_cols[0]
-    # The input is read three times (bounds, range sizes, rows): materialise it once.
-    df = cut_lineage(df)
-    bounds = df.agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
-    width = F.greatest(F.lit(1), F.floor((F.col("_hi") - F.col("_lo")) / RANK_BUCKETS) + 1)
-    b = (df.crossJoin(bounds)
-         .withColumn("_bucket", F.floor((F.col(key) - F.col("_lo")) / width).cast("long"))
-         .drop("_lo", "_hi"))
-    sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket")
-                          .rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
-    w = Window.partitionBy("_bucket").orderBy(*order_cols)
-    return (b.join(F.broadcast(offsets), "_bucket")
-            .withColumn(out, (F.coalesce("_off", F.lit(0)) + F.row_number().over(w))
-                        .cast("bigint"))
-            .drop("_bucket", "_off"))
+    ranged = cut_lineage(
+        df.repartitionByRange(shuffle_partitions(df.sparkSession), *order_cols)
+        .withColumn("_range", F.spark_partition_id()))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    w = Window.partitionBy("_range").orderBy(*order_cols)
+    return (ranged.join(offsets, "_range")
+            .withColumn(out, (F.col("_off") + F.row_number().over(w)).cast("bigint"))
+            .drop("_range", "_off"))
 
 
 def with_new_ids(df: DataFrame, existing: DataFrame, order_cols: list[str],

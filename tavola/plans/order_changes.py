@@ -171,7 +171,7 @@ def record_payments(t: Tables) -> Change:
     changes = won.select("seq", "issued_at", "order_id", "table_id",
                          F.lit("served").alias("old_status"), F.lit("paid").alias("new_status"))
     return Change(lambda: apply_status_changes(
-        t.replace(payments=t.payments.unionByName(payments)), changes), outcomes)
+        t.append(payments=payments), changes), outcomes)
 
 
 ITEM_RULES = ("table_unavailable", "unknown_item", "item_unavailable")
@@ -222,10 +222,8 @@ def place_orders(t: Tables) -> Change:
         occupied = (accepted.groupBy("table_id").agg(F.max(F.struct("seq", "issued_at")).alias("l"))
                     .select(F.col("table_id").alias("id"), F.lit("occupied").alias("new_status"),
                             F.col("l.issued_at").alias("new_updated_at")))
-        after = t.replace(customers=t.customers.unionByName(new_customers),
-                          dine_orders=t.dine_orders.unionByName(orders),
-                          order_items=t.order_items.unionByName(lines),
-                          order_status_history=t.order_status_history.unionByName(history))
+        after = t.append(customers=new_customers, dine_orders=orders, order_items=lines,
+                         order_status_history=history)
         after = after.replace(restaurant_tables=set_statuses(after, occupied))
         return after
 

@@ -39,7 +39,7 @@ def append_rows(t: Tables, table: str, rows: DataFrame) -> Tables:
         if f.name in STAMPED or (table == "payments" and f.name == "paid_at"):
             value = F.coalesce(value, F.col("issued_at"))
         cols.append(value.cast(f.dataType).alias(f.name))
-    return t.replace(**{table: target.unionByName(numbered.select(*cols))})
+    return t.append(**{table: numbered.select(*cols)})
 
 
 def update_rows(t: Tables, table: str, changes: DataFrame) -> Tables:

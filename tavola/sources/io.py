@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 
 from tavola import schema as S
 from tavola.operators import integrity
-from tavola.sources.storage import current_version, write_version
+from tavola.sources.storage import commits, write_version
 from tavola.sources.tables import Tables
 
 
@@ -71,22 +71,49 @@ SORT_KEYS = {
 }
 
 
+def _sorted(name: str, df: DataFrame) -> DataFrame:
+    return df.sortWithinPartitions(SORT_KEYS[name]) if name in SORT_KEYS else df
+
+
 def write_tables(t: Tables, target: str, names: tuple[str, ...] = S.DOMAIN_TABLES,
                  version: str | None = None) -> str:
     """Store the tables as one new committed version of `target`; returns its folder."""
-    frames = {}
-    for n in names:
-        df = t.get(n)
-        frames[n] = df.sortWithinPartitions(SORT_KEYS[n]) if n in SORT_KEYS else df
-    return write_version(t.spark, target, frames, version)
+    return write_version(t.spark, target, {n: _sorted(n, t.get(n)) for n in names}, version)
+
+
+def write_changes(before: Tables, after: Tables, target: str, version: str | None = None,
+                  others: dict[str, DataFrame] | None = None) -> str:
+    """Store what differs from `before` as a new version of `target`, with `others` beside it.
+
+    Of tables that only grew, the new rows are written. Unchanged tables stay where they are
+    stored; the version refers to them. Tables that are stored nowhere are left out if
+    they did not change. `others` add to tables of the same name beside `after`, if any.
+    """
+    frames = dict(others or {})
+    kept = {n: after.folders[n] for n in frames if n in after.folders}
+    for n in S.DOMAIN_TABLES:
+        folders = after.stored_in(n)
+        if folders:
+            kept[n] = folders
+            if n in after.added:
+                frames[n] = _sorted(n, after.added[n])
+        elif after.frames.get(n) is not before.frames.get(n):
+            frames[n] = _sorted(n, after.get(n))
+    return write_version(after.spark, target, frames, version, kept)
+
+
+def read_version(spark: SparkSession, commit: Row) -> Tables:
+    """The tables of one commit, with declared columns and types."""
+    return Tables(spark, folders={n: list(f) for n, f in commit["tables"].items()})
 
 
 def read_written(spark: SparkSession, target: str) -> Tables:
-    """The tables of the current version of `target`, with declared columns and types."""
-    folder = current_version(spark, target)
-    if folder is None:
+    """The tables of the current version of `target`."""
+    c = commits(spark, target)
+    row = c.orderBy(F.desc("stamp")).first() if c is not None else None
+    if row is None:
         raise FileNotFoundError(f"nothing committed under {target}")
-    return Tables(spark, folder)
+    return read_version(spark, row)
 
 
 def written_counts(spark: SparkSession, target: str,

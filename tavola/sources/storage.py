@@ -2,9 +2,11 @@
 
 Writes never append into a target that already holds tables. Each write goes to
 a new version folder under the target; only after every table is written is a
-small commit record added under `_commits`. Readers take the newest committed
-version, so a failed write leaves the previous version current and a reader
-never sees a mix of old and new files.
+small commit record added under `_commits`. It lists the folders that hold each
+table, so that a version can share rows with what is stored already: unchanged
+tables are not copied, and tables that only grow gain one folder. Readers take the
+newest committed version, so a failed write leaves the previous version current and
+a reader never sees a mix of old and new files.
 """
 
 from __future__ import annotations
@@ -43,11 +45,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-COMMIT_SCHEMA = "stamp long, version string, folder string"
+COMMIT_SCHEMA = ("stamp long, version string, folder string, "
+                 "tables map<string, array<string>>")
 
 
 def commits(spark: SparkSession, target: str) -> DataFrame | None:
-    """The commit records of `target` (`stamp, version, folder`), or None without any."""
+    """The commit records of `target` (see `COMMIT_SCHEMA`), or None without any."""
     try:
         df = spark.read.schema(COMMIT_SCHEMA).json(f"{target}/{COMMITS}/*")
         df.limit(1).collect()
@@ -66,19 +69,24 @@ def current_version(spark: SparkSession, target: str) -> str | None:
 
 
 def write_version(spark: SparkSession, target: str, frames: dict[str, DataFrame],
-                  version: str | None = None) -> str:
+                  version: str | None = None,
+                  kept: dict[str, list[str]] | None = None) -> str:
     """Write `frames` as one new version of `target` and commit it.
 
     `version` names what the version stands for (a stream batch, a replay step);
     every attempt writes into its own new folder, so nothing already stored is
-    overwritten, and the newest commit of a name is the one readers take.
-    Returns the folder.
+    overwritten, and the newest commit of a name is the one readers take. `kept` lists
+    stored folders that belong to the version as they are: a table's frame then holds
+    only the rows to add to them. Returns the folder.
     """
     version = version or "v"
     folder = f"{version}-{uuid.uuid4().hex}"
+    tables = dict(kept or {})
     for name, df in frames.items():
-        df.write.mode("errorifexists").parquet(f"{target}/{folder}/{name}.parquet")
+        path = f"{target}/{folder}/{name}.parquet"
+        df.write.mode("errorifexists").parquet(path)
+        tables[name] = tables.get(name, []) + [path]
     stamp = time.time_ns()
-    (spark.createDataFrame([(stamp, version, folder)], COMMIT_SCHEMA).coalesce(1)
+    (spark.createDataFrame([(stamp, version, folder, tables)], COMMIT_SCHEMA).coalesce(1)
      .write.mode("errorifexists").json(f"{target}/{COMMITS}/{stamp}-{uuid.uuid4().hex}"))
     return f"{target}/{folder}"

@@ -28,8 +28,9 @@ def pin_settings(spark: SparkSession) -> None:
 FORMATS = ("parquet", "orc", "json", "avro")
 
 
-def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one stored table and check it against its declared schema.
+def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
+               folders: list[str] | None = None) -> DataFrame:
+    """Read one stored table, from several folders if given, and check its declared schema.
 
     Self-describing formats are read with their own schema and checked;
     `json` is read with the declared schema (it carries no types of its own).
@@ -37,7 +38,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     declared = S.SCHEMAS[name]
     if fmt == "json":
         return spark.read.schema(declared).json(f"{path}/{name}.json")
-    df = spark.read.format(fmt).load(f"{path}/{name}.{fmt}")
+    df = spark.read.format(fmt).load(folders or f"{path}/{name}.{fmt}")
     stored = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for f in declared.fields:
@@ -53,22 +54,29 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 
 @dataclass
 class Tables:
-    """The stored tables of one snapshot, read lazily and schema-checked on first use."""
+    """The stored tables of one snapshot, read lazily and schema-checked on first use.
+
+    `folders` names the folders of tables that are not in one folder under `path`. `added`
+    holds the rows that were appended to a stored table, so that only these need storing.
+    """
 
     spark: SparkSession
     path: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
     fmt: str = "parquet"
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    added: dict[str, DataFrame] = field(default_factory=dict)
+    replaced: frozenset[str] = frozenset()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in S.SCHEMAS:
-            frames = self.__dict__["frames"]
-            if name not in frames:
-                if self.__dict__.get("path") is None:
+            own = self.__dict__
+            if name not in own["frames"]:
+                if own.get("path") is None and name not in own["folders"]:
                     raise KeyError(f"table {name} is not part of this bundle")
-                frames[name] = read_table(self.spark, self.path, name,
-                                          self.__dict__.get("fmt", "parquet"))
-            return frames[name]
+                own["frames"][name] = read_table(self.spark, own["path"], name, own["fmt"],
+                                                 own["folders"].get(name))
+            return own["frames"][name]
         raise AttributeError(name)
 
     def get(self, name: str) -> DataFrame:
@@ -76,12 +84,29 @@ class Tables:
 
     def replace(self, **changed: DataFrame) -> "Tables":
         """A new bundle with some tables replaced and the rest shared."""
-        frames = {n: self.get(n) for n in S.ALL_TABLES if n in changed or self._has(n)}
+        frames = {n: self.get(n) for n in S.ALL_TABLES if n not in changed and self._has(n)}
         frames.update(changed)
-        return Tables(self.spark, self.path, frames, self.fmt)
+        return Tables(self.spark, self.path, frames, self.fmt, self.folders,
+                      {n: df for n, df in self.added.items() if n not in changed},
+                      self.replaced | frozenset(changed))
+
+    def append(self, **rows: DataFrame) -> "Tables":
+        """A new bundle with rows added to some tables."""
+        after = self.replace(**{n: self.get(n).unionByName(df) for n, df in rows.items()})
+        after.replaced = self.replaced
+        after.added = self.added | {
+            n: self.added[n].unionByName(df) if n in self.added else df for n, df in rows.items()}
+        return after
+
+    def stored_in(self, name: str) -> list[str] | None:
+        """Folders with a table's rows apart from `added` ones; None if it was replaced or is
+        not stored in Parquet."""
+        if name in self.replaced or self.fmt != "parquet":
+            return None
+        return self.folders.get(name) or (self.path and [f"{self.path}/{name}.parquet"])
 
     def _has(self, name: str) -> bool:
-        return name in self.frames or self.path is not None
+        return name in self.frames or name in self.folders or self.path is not None
 
 
 def load_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> Tables:

@@ -10,12 +10,13 @@ input files each batch took, so no input is lost or read twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F, types as T
 
 from tavola import schema as S
-from tavola.plans.replay import apply_batch
+from tavola.plans.replay import OUTCOMES, Replay
+from tavola.sources.io import read_version, write_changes
 from tavola.sources.storage import commits, write_version
-from tavola.sources.tables import Tables, load_tables
+from tavola.sources.tables import load_tables
 
 CHANGE_SCHEMA = T.StructType([
     T.StructField("entity", T.StringType()),
@@ -31,13 +32,18 @@ def _batch_version(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
-def previous_version(spark: SparkSession, target: str, batch_id: int) -> str | None:
-    """Folder of the newest commit made for a batch before `batch_id`."""
+def previous_commit(spark: SparkSession, target: str, batch_id: int) -> Row | None:
+    """The newest commit made for a batch before `batch_id`."""
     c = commits(spark, target)
     if c is None:
         return None
-    row = (c.filter(F.col("version") < _batch_version(batch_id))
-           .orderBy(F.desc("version"), F.desc("stamp")).select("folder").first())
+    return (c.filter(F.col("version") < _batch_version(batch_id))
+            .orderBy(F.desc("version"), F.desc("stamp")).first())
+
+
+def previous_version(spark: SparkSession, target: str, batch_id: int) -> str | None:
+    """Folder of the newest commit made for a batch before `batch_id`."""
+    row = previous_commit(spark, target, batch_id)
     return f"{target}/{row['folder']}" if row else None
 
 
@@ -133,40 +139,23 @@ def apply_command_stream(spark: SparkSession, log_dir: str, tables_path: str, wo
     """Read the request log as a stream and keep the stored tables current.
 
     Each micro-batch drops requests already applied by an earlier batch (a copy of
-    a request may arrive again), applies the rest to the tables left by the
-    previous batch and commits the new tables under `work_dir/tables`. Returns
-    the outcome of every applied request.
+    a request may arrive again), applies the rest in arrival order to the tables that the
+    previous batch left, and commits what changed under `work_dir/tables`. Returns
+    the outcome of every applied request (`seq, kind, accepted, reason`).
     """
     target = f"{work_dir}/tables"
-    applied_target = f"{work_dir}/applied"
+
+    def outcomes(commit: Row) -> DataFrame:
+        return spark.read.parquet(*commit["tables"]["outcomes"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prev = previous_version(spark, applied_target, batch_id)
-        fresh = batch.dropDuplicates(["seq"])
-        if prev is not None:
-            seen = spark.read.parquet(f"{prev}/seqs.parquet")
-            fresh = fresh.join(seen, "seq", "left_anti")
-        else:
-            seen = None
-        base = load_tables(spark, tables_path)
-        state = previous_version(spark, target, batch_id)
-        if state is not None:
-            done = Tables(spark, state)
-            base = base.replace(**{n: done.get(n) for n in S.DOMAIN_TABLES})
-        after, folders = apply_batch(base, fresh, f"{work_dir}/steps",
-                                     _batch_version(batch_id))
-        write_version(spark, target, {n: after.get(n) for n in S.DOMAIN_TABLES},
-                      version=_batch_version(batch_id))
-        seqs = fresh.select("seq")
-        frame = spark.createDataFrame([], "seq bigint, kind string, accepted boolean, "
-                                          "reason string")
-        if seen is not None:
-            seqs = seqs.unionByName(seen)
-            frame = frame.unionByName(spark.read.parquet(f"{prev}/outcomes.parquet"))
-        for f in folders:
-            frame = frame.unionByName(spark.read.parquet(f"{f}/outcomes.parquet"))
-        write_version(spark, applied_target, {"seqs": seqs, "outcomes": frame},
-                      version=_batch_version(batch_id))
+        last = previous_commit(spark, target, batch_id)
+        before = read_version(spark, last) if last else load_tables(spark, tables_path)
+        if last:
+            batch = batch.join(outcomes(last).select("seq"), "seq", "left_anti")
+        done = Replay(before, batch)
+        write_changes(before, done.tables, target, _batch_version(batch_id),
+                      others={"outcomes": done.outcomes})
 
     reader = spark.readStream.schema(S.SCHEMAS["api_requests"])
     if files_per_batch:
@@ -175,8 +164,5 @@ def apply_command_stream(spark: SparkSession, log_dir: str, tables_path: str, wo
          .option("checkpointLocation", f"{work_dir}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    last = previous_version(spark, applied_target, 1 << 40)
-    if last is None:
-        return spark.createDataFrame([], "seq bigint, kind string, accepted boolean, "
-                                         "reason string")
-    return spark.read.parquet(f"{last}/outcomes.parquet")
+    last = previous_commit(spark, target, 1 << 40)
+    return outcomes(last) if last else spark.createDataFrame([], OUTCOMES)

@@ -12,9 +12,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tavola.operators import integrity, menu, orders, reports, reservations, seating, validation
-from tavola.plans import bookings, customers, menu_changes, order_changes, seating_changes
-from tavola.plans import replay
+from tavola.operators import baskets, integrity, menu, occupancy, orders, reports, reservations, \
+    seating, validation
+from tavola.plans import bookings, customers, guest_merge, menu_changes, nightly, order_changes, \
+    replay, seating_changes
 from tavola.plans.common import Change, store_change
 from tavola.sources import io, requests
 from tavola.sources.storage import scratch_path
@@ -147,6 +148,14 @@ def customer_match_groups(spark: SparkSession, path: str) -> DataFrame:
     return customers.customer_match_groups(_t(spark, path))
 
 
+def merge_guests(spark: SparkSession, path: str) -> DataFrame:
+    """Merges the guest list of `guest_snapshot`, which has the columns of `customers`."""
+    t = _t(spark, path)
+    guests = spark.read.parquet(f"{path}/guest_snapshot.parquet").select(*t.customers.columns)
+    t = t.replace(customers=guests)
+    return store_change(t, guest_merge.merge_guests(t), scratch_path(spark, "tables"))
+
+
 # Orders
 def merge_order_lines(spark: SparkSession, path: str) -> DataFrame:
     return validation.merge_order_lines(_t(spark, path))
@@ -237,7 +246,19 @@ def approx_daily_guests(spark: SparkSession, path: str) -> DataFrame:
     return reports.approx_daily_guests(_t(spark, path))
 
 
+def items_ordered_together(spark: SparkSession, path: str) -> DataFrame:
+    return baskets.items_ordered_together(_t(spark, path))
+
+
+def service_times(spark: SparkSession, path: str) -> DataFrame:
+    return occupancy.service_times(_t(spark, path))
+
+
 # Reservations
+def free_booking_windows(spark: SparkSession, path: str) -> DataFrame:
+    return occupancy.free_booking_windows(_t(spark, path))
+
+
 def reservation_listing(spark: SparkSession, path: str) -> DataFrame:
     return reservations.reservation_listing(_t(spark, path))
 
@@ -287,6 +308,10 @@ def eligible_tables(spark: SparkSession, path: str) -> DataFrame:
     return seating.eligible_tables(_t(spark, path), AS_OF)
 
 
+def table_occupancy(spark: SparkSession, path: str) -> DataFrame:
+    return occupancy.table_occupancy(_t(spark, path))
+
+
 def table_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return seating.table_snapshot(_t(spark, path))
 
@@ -296,6 +321,11 @@ def replay_request_log(spark: SparkSession, path: str) -> DataFrame:
     return replay.replay_request_log(_t(spark, path), scratch_path(spark, "replay"))
 
 
+def nightly_refresh(spark: SparkSession, path: str) -> DataFrame:
+    return nightly.nightly_refresh(_t(spark, path), scratch_path(spark, "nightly"),
+                                   scratch_path(spark, "published"))
+
+
 def apply_command_stream(spark: SparkSession, path: str) -> DataFrame:
     return streams.apply_command_stream(spark, f"{path}/api_requests.parquet*", path,
                                         scratch_path(spark, "command-stream"))

@@ -44,6 +44,7 @@ TOTAL = "decimal(20,2)"
 OUTCOMES = "seq bigint, kind string, accepted boolean, reason string"
 NEVER = (1 << 62)
 FORWARD_STEPS = 3
+ORDER_CHANGES = ("advance_order", "cancel_order", "record_payment")
 
 
 def _union(*frames: DataFrame) -> DataFrame:
@@ -67,6 +68,7 @@ class Replay:
         self.t = t.replace(api_requests=cut_lineage(log))
         self.log = cut_lineage(commands(self.t).select("seq", "pos", "issued_at", "kind",
                                                        "target_id", "v"))
+        self.kinds = {r["kind"] for r in self.log.select("kind").distinct().collect()}
         self.places = self.t.api_requests.select("seq", "pos")
         self._menu()
         self._orders()
@@ -77,14 +79,19 @@ class Replay:
     def _of(self, *kinds: str) -> DataFrame:
         return self.log.filter(F.col("kind").isin(*kinds))
 
+    def _for(self, df: DataFrame, *kinds: str) -> DataFrame:
+        """`df`, or no rows (and so no work for Spark) if the batch has none of the `kinds`."""
+        return df if self.kinds.intersection(kinds) else df.filter(F.lit(False))
+
     def _asked(self, field: str) -> Column:
         return F.when(is_object(F.col("v")), json_string(F.col("v"), f"$.{field}"))
 
     # Menu
     def _menu(self) -> None:
         """Items with the position they exist from, and judged availability requests."""
-        added = cut_lineage(add_menu_items(self.t).outcomes)
+        added = cut_lineage(self._for(add_menu_items(self.t).outcomes, "add_menu_item"))
         fresh = added.filter("accepted").join(self.log.select("seq", "pos", "issued_at"), "seq")
+        fresh = self._for(fresh, "add_menu_item")
         self.new_items = cut_lineage(with_new_ids(fresh, self.t.menu_items, ["seq"]))
         items = _union(
             self.t.menu_items.select("id", "price", "available", F.lit(0).cast("long").alias("born")),
@@ -121,6 +128,7 @@ class Replay:
         """Order requests of all kinds; those on stored orders are judged."""
         v = F.col("v")
         reqs = resolve_tables(order_requests(self.t), self.t).join(self.places, "seq")
+        reqs = self._for(reqs, "place_order")
         checks = self._cart_checks(reqs.filter(F.col("cart").isNotNull()))
         early = (F.when(F.col("cart").isNull(), "invalid_items")
                  .when(F.col("req_table_id").isNull() & F.col("req_table_number").isNull(),
@@ -133,7 +141,7 @@ class Replay:
 
         asked = F.when(F.col("kind") == "record_payment", self._asked("payment_method")) \
             .otherwise(self._asked("status"))
-        asks = self._of("advance_order", "cancel_order", "record_payment").select(
+        asks = self._of(*ORDER_CHANGES).select(
             "seq", "pos", "issued_at", "kind", F.col("target_id").alias("order_id"),
             asked.alias("asked"))
         self.top_order = max_id(self.t.dine_orders).first()[0]
@@ -151,7 +159,8 @@ class Replay:
                   .join(ids, "order_id", "left_semi")
                   .join(totals.select("order_id", "total"), "order_id", "left")
                   .join(has_payment, "order_id", "left"))
-        self.order_asks = cut_lineage(judge_order_changes(asks, cut_lineage(stored)))
+        stored = cut_lineage(self._for(stored, *ORDER_CHANGES))
+        self.order_asks = cut_lineage(judge_order_changes(asks, stored))
         ended = self.order_asks.filter(F.col("new_status").isin("paid", "cancelled")).select(
             F.col("order_id").alias("id"), F.col("pos").alias("ended"))
         self.stored_until = (self.t.dine_orders.filter(F.col("status").isin(*S.ACTIVE_ORDER_STATUSES))
@@ -163,6 +172,7 @@ class Replay:
         """Booking and reservation status requests; those on stored ones are judged."""
         v = F.col("v")
         reqs = booking_requests(self.t).join(self.places, "seq")
+        reqs = self._for(reqs, "book_reservation")
         early = F.when(~F.col("reason").isin("table_maintenance", "over_capacity"), F.col("reason"))
         self.booking = cut_lineage(reqs.select(
             "seq", "pos", "issued_at", F.lit("book_reservation").alias("kind"), "table_id",
@@ -179,7 +189,7 @@ class Replay:
         self.status_asks = cut_lineage(
             asks.filter(~later).join(stored, "id", "left")
             .withColumn("reason", _status_reason(F.col("table_id").isNotNull())))
-        self.taken = cut_lineage(self._taken_slots())
+        self.taken = cut_lineage(self._for(self._taken_slots(), "book_reservation"))
 
     def _taken_slots(self) -> DataFrame:
         """Positions of booking requests near a stored reservation that is booked then."""
@@ -327,8 +337,8 @@ class Replay:
                 "id", "seq", "issued_at", F.col("wanted").alias("available")))
 
         ids = self.won.select("pos", "id")
-        placed = cut_lineage(self.placing.join(ids, "pos"))
-        booked = cut_lineage(self.booking.join(ids, "pos"))
+        placed = cut_lineage(self._for(self.placing.join(ids, "pos"), "place_order"))
+        booked = cut_lineage(self._for(self.booking.join(ids, "pos"), "book_reservation"))
         guests = ["seq", "issued_at", "name", "phone", "email"]
         resolved, new_guests = resolve_contacts(t, cut_lineage(_union(
             placed.filter("not anonymous").select(guests), booked.select(guests))))

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tavola.operators import menu, orders, reports, reservations, seating
+from tavola.operators import baskets, menu, occupancy, orders, reports, reservations, seating
 from tavola.sources.tables import load_tables
 
 CASES = [
@@ -26,12 +26,18 @@ CASES = [
     (seating.derive_table_status, seating.DERIVE_TABLE_STATUS_SQL),
     (reservations.reservation_listing, reservations.RESERVATION_LISTING_SQL),
     (reservations.stored_booking_overlaps, reservations.STORED_BOOKING_OVERLAPS_SQL),
+    (occupancy.table_occupancy, occupancy.TABLE_OCCUPANCY_SQL),
+    (occupancy.free_booking_windows, occupancy.FREE_BOOKING_WINDOWS_SQL),
+    (occupancy.service_times, occupancy.SERVICE_TIMES_SQL),
+    (baskets.items_ordered_together, baskets.ITEMS_ORDERED_TOGETHER_SQL),
 ]
 
 
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         return str(v)
+    if isinstance(v, float):
+        return round(v, 6)
     if getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v

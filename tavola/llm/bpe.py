@@ -13,24 +13,63 @@ import codecs
 import json
 import os
 import re
+import sys
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, types as T
+from tokenizers import Regex
+from tokenizers.normalizers import Lowercase
+from tokenizers.pre_tokenizers import Split
 
 from tavola.llm.text_batch import chunks
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-#: Words whose ids a task remembers. Bounds its memory, not its results.
-REMEMBERED_WORDS = 800_000
+#: Memory for the words whose ids a process remembers, and what a word takes besides its
+#: letters and ids. Bounds memory, not results.
+REMEMBERED_BYTES = 64 << 20
+WORD_BYTES = 110
 END_OF_WORD = "</w>"
 # Signs that Python takes for white space when it splits, but Unicode doesn't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WHITE_SPACE = regex.compile(r"\s+")
 
 
+#: Stands for letters that tokenizers don't know, as a sign that is no letter, number or space.
+_SIGN = "¤"
+
+
+@lru_cache(maxsize=1)
+def _tables() -> tuple[re.Pattern[str], re.Pattern[str], dict[int, str]]:
+    """How the letters of tokenizers differ from those of `regex` and of Python.
+
+    Each keeps the tables of another Unicode version. Returns what only `regex` takes for a
+    letter or number, and the capitals that Python can't turn into small letters, with these.
+    """
+    every = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if not "\ud800" <= c <= "\udfff")
+    found = Split(Regex(r"[\p{L}\p{N}]+"), "removed", invert=True)
+    newer = regex.findall(r"[\p{L}\p{N}]+", every)
+    known = {c for run in newer for part, _ in found.pre_tokenize_str(run) for c in part}
+    signs = [c for run in newer for c in run if c not in known]
+    small = {ord(c): low for c in regex.findall(r"\p{Lu}", every)
+             if (low := Lowercase().normalize_str(c)) != c == c.lower()}
+    return _one_of(signs), _one_of([*map(chr, small)]), small
+
+
+def _one_of(letters: list[str]) -> re.Pattern[str]:
+    """Finds any of some letters, given in code-point order."""
+    ranges: list[list[str]] = []
+    for c in letters:
+        if ranges and ord(c) == ord(ranges[-1][1]) + 1:
+            ranges[-1][1] = c
+        else:
+            ranges.append([c, c])
+    return re.compile("[" + "".join(f"{a}-{b}" for a, b in ranges) + "]" if ranges else "(?!)")
+
+
 def read_vocabulary(path: str | None = None) -> str:
     """The vocabulary file's text. `path`: the file; default: in the folder TOKENIZER_DIR."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
@@ -71,6 +110,13 @@ class Vocabulary:
         self.pairs = pairs[self.rank]
         self.joined = np.array([*merges.values()])
 
+    def split(self, word: str) -> list[str]:
+        """The parts of a word that are encoded on their own."""
+        if word.isascii():
+            return self.words.findall(word)
+        plain = _tables()[0].sub(_SIGN, word)
+        return [word[m.start():m.end()] for m in self.words.finditer(plain)]
+
     def _bounds(self, merges: dict[tuple[int, int], int]) -> tuple[np.ndarray, int]:
         """Symbols in each token, and the symbols behind a token that can change it.
 
@@ -200,24 +246,29 @@ class TextEncoder:
                     for w in ([f" {part}"] if part in self.v.special else self._split(part))]
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+            _, capitals, small = _tables()
+            if capitals.search(text):
+                text = text.translate(small)
         text = text.lower()
         return _WHITE_SPACE.split(text) if _SEPARATORS.search(text) else text.split()
 
     def _forget(self) -> None:
         self.known = {"": b""} | {f" {s}": np.uint32(i).tobytes()
                                   for s, i in self.v.special.items()}
+        self.size = 0
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         """Encodes `words` and remembers them; the result also has what was known before."""
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
+        if self.size > REMEMBERED_BYTES:
             self._forget()
         known = self.known
-        split = {w: self.v.words.findall(w) for w in words if not w.isalpha()}
+        split = {w: self.v.split(w) for w in words if not w.isalpha()}
         plain = {p for ps in split.values() for p in ps} | (words - split.keys())
         plain = [*(plain - known.keys())]
         if plain:
             known.update(zip(plain, self.words.encode(plain)))
         known.update((w, b"".join([known[p] for p in ps])) for w, ps in split.items())
+        self.size += sum(WORD_BYTES + 5 * len(w) for w in (*plain, *split))
         return known
 
 

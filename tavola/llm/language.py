@@ -21,10 +21,9 @@ UNKNOWN = "und"
 #: needs to have its least number. Bounds what the driver holds.
 TRAINING_TEXTS = 800
 LEAST_TEXTS = 20
+SHARES = 256
 #: Texts with a lower score have no clear language.
 CLEAR_SCORE = 0.3
-#: A longer text is labelled as several chains, one after the other.
-CHAIN_WORDS = 2048
 WEIGHTS = 1 << 16
 NGRAM = 3
 CHUNK_BYTES = 2 << 20
@@ -115,12 +114,7 @@ class Model:
         if not len(words):
             return np.zeros(batch.n, int), np.zeros(batch.n)
         n = words.per_text(batch.n)
-        ends = np.cumsum(n)
-        chains = -(-n // CHAIN_WORDS)
-        part = np.arange(chains.sum()) - np.repeat(np.cumsum(chains) - chains, chains)
-        start = np.repeat(ends - n, chains) + part * CHAIN_WORDS
-        size = np.minimum(np.repeat(ends, chains) - start, CHAIN_WORDS)
-        likely, _ = forward_backward(self.evidence(fixed, grams, word), start, size,
+        likely, _ = forward_backward(self.evidence(fixed, grams, word), np.cumsum(n) - n, n,
                                      np.exp(self.change))
         mean = np.stack([np.bincount(words.text, p, batch.n) for p in likely.T], axis=1)
         mean /= np.maximum(n, 1)[:, None]
@@ -204,10 +198,13 @@ def fit(labelled: DataFrame, limit: int = TRAINING_TEXTS, key: str = "doc_id",
     """
     rows = labelled.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
     order = F.xxhash64(F.lit(3), key), F.col(key)
-    place = unused(labelled, "place")[0]
+    share, place = unused(labelled, "share", "place")
+    first = lambda *groups: F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    # The first ones of each share of a language, then of the language: none is gathered whole.
     least = (rows.select(key, lang).distinct()
-             .withColumn(place, F.row_number().over(Window.partitionBy(lang).orderBy(*order)))
-             .filter(F.col(place) <= LEAST_TEXTS).select(key))
+             .withColumn(share, F.pmod(F.xxhash64(key), F.lit(SHARES)))
+             .withColumn(place, first(lang, share)).filter(F.col(place) <= LEAST_TEXTS)
+             .withColumn(place, first(lang)).filter(F.col(place) <= LEAST_TEXTS).select(key))
     chosen = rows.select(key).distinct().orderBy(*order).limit(limit).union(least).distinct()
     sample = rows.join(F.broadcast(chosen), key).select(key, text, lang).orderBy(key, lang).collect()
     return train([r[1] for r in sample], [str(r[2]) for r in sample])

@@ -20,25 +20,23 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
                       sites: int = SITES) -> DataFrame:
     """Keys (`line`) of lines that stand on at least `sites` different sites.
 
-    Lines that are too rare to reach the number are left out first. The sites of the
-    others are counted by HyperLogLog sketches, which every task fills and which merge by
-    aggregation, however common a line is. Where the estimate is near the number, the
-    distinct sites are counted exactly. Blank lines and rows without a site don't count.
+    Every task fills a HyperLogLog sketch of each line's sites straight from its lines, and
+    the sketches merge by aggregation, however common a line is. They decide all lines but
+    those with an estimate near the number, whose distinct sites are counted exactly. Blank
+    lines and rows without a site don't count.
     """
     lines = (docs.select(F.col(site).cast("string").alias("site"),
                          F.explode(F.split(text_or_empty(text), "\n")).alias("text"))
              .filter(F.col("site").isNotNull() & (F.trim("text") != ""))
              .select("site", _line_key(F.col("text")).alias("line")))
-    common = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= sites)
-    # One row per line and site from each task, so that a common line is never moved whole.
-    spread = (lines.join(common.select("line"), "line", "left_semi").groupBy("line", "site")
-              .agg(F.count(F.lit(1)).alias("n")))
-    sketched = spread.groupBy("line").agg(
+    sketched = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("estimate"))
     sure = sketched.filter(F.col("estimate") > sites * (1 + DOUBT)).select("line")
     near = sketched.filter(F.col("estimate").between(sites * (1 - DOUBT), sites * (1 + DOUBT)))
-    exact = (spread.join(near.select("line"), "line", "left_semi").groupBy("line")
-             .agg(F.count_distinct("site").alias("n")).filter(F.col("n") >= sites).select("line"))
+    # One row per line and site from each task, so that a common line is never moved whole.
+    exact = (lines.groupBy("line", "site").agg(F.count(F.lit(1)).alias("n"))
+             .join(near.select("line"), "line", "left_semi").groupBy("line")
+             .agg(F.count("site").alias("n")).filter(F.col("n") >= sites).select("line"))
     return sure.union(exact)
 
 

@@ -10,6 +10,10 @@ RUNS = 64
 FAN_IN = 8
 
 
+def _run(key: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(RUNS)).cast("int")
+
+
 def _digest(text: str) -> Column:
     return F.sha2(text_or_empty(text), 256)
 
@@ -33,7 +37,7 @@ def text_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
     best = {"largest": F.max, "smallest": F.min}[keep]
     runs = docs.select(
         _digest(text).alias("digest"), _check(text).alias("verified"),
-        F.pmod(F.xxhash64(F.col(key)), F.lit(RUNS)).cast("int").alias("run"),
+        _run(key).alias("run"),
         F.col(key).alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     n = RUNS
     while True:
@@ -55,13 +59,16 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Columns named like the new ones are replaced.
     """
     docs = docs.drop("digest", "keep_id", "group_size", "kept")
-    digest, verified = unused(docs, "digest", "verified")
+    digest, verified, run = unused(docs, "digest", "verified", "run")
+    rows = (docs.withColumn(digest, _digest(text)).withColumn(verified, _check(text))
+            .withColumn(run, _run(key)))
     groups = (text_groups(docs, key, text, keep)
               .withColumnsRenamed({"digest": digest, "verified": verified}))
-    return (docs.withColumn(digest, _digest(text)).withColumn(verified, _check(text))
-            .join(groups, [digest, verified])
+    # The result goes back to the runs first, so that the copies of a text stay spread out.
+    by_run = rows.select(digest, verified, run).distinct().join(groups, [digest, verified])
+    return (rows.join(by_run, [digest, verified, run])
             .withColumn("kept", F.col(key).eqNullSafe(F.col("keep_id")))
-            .drop(verified).withColumnRenamed(digest, "digest"))
+            .select(*docs.columns, F.col(digest).alias("digest"), "keep_id", "group_size", "kept"))
 
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",

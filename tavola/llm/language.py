@@ -21,7 +21,6 @@ UNKNOWN = "und"
 #: needs to have its least number. Bounds what the driver holds.
 TRAINING_TEXTS = 800
 LEAST_TEXTS = 20
-SHARES = 256
 #: Texts with a lower score have no clear language.
 CLEAR_SCORE = 0.3
 WEIGHTS = 1 << 16
@@ -198,13 +197,16 @@ def fit(labelled: DataFrame, limit: int = TRAINING_TEXTS, key: str = "doc_id",
     """
     rows = labelled.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
     order = F.xxhash64(F.lit(3), key), F.col(key)
-    share, place = unused(labelled, "share", "place")
-    first = lambda *groups: F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    # The first ones of each share of a language, then of the language: none is gathered whole.
-    least = (rows.select(key, lang).distinct()
-             .withColumn(share, F.pmod(F.xxhash64(key), F.lit(SHARES)))
-             .withColumn(place, first(lang, share)).filter(F.col(place) <= LEAST_TEXTS)
-             .withColumn(place, first(lang)).filter(F.col(place) <= LEAST_TEXTS).select(key))
+    n, draw, place = unused(labelled, "n", "draw", "place")
+    # Of a large language, only the texts with a low draw can be among its first ones. There is
+    # one count per language, as in the model itself.
+    known = rows.select(key, lang).distinct()
+    sizes = known.groupBy(lang).agg(F.count(F.lit(1)).alias(n))
+    least = (known.join(F.broadcast(sizes), lang)
+             .withColumn(draw, F.shiftrightunsigned(order[0], 11) / F.lit(float(1 << 53)))
+             .filter(F.col(draw) * F.col(n) < 4 * LEAST_TEXTS)
+             .withColumn(place, F.row_number().over(Window.partitionBy(lang).orderBy(draw, key)))
+             .filter(F.col(place) <= LEAST_TEXTS).select(key))
     chosen = rows.select(key).distinct().orderBy(*order).limit(limit).union(least).distinct()
     sample = rows.join(F.broadcast(chosen), key).select(key, text, lang).orderBy(key, lang).collect()
     return train([r[1] for r in sample], [str(r[2]) for r in sample])

@@ -207,6 +207,19 @@ def group_near_copies(docs: DataFrame, percent: int = SIMILAR_PERCENT, key: str
     near = cut_lineage(near)
     links = links.union(_verified(near, items, percent))
 
+    # One link is enough to join the largest component of a bucket. So the sets that are still
+    # apart from it are compared with one more of its members, another one in each bucket.
+    open_ = _unsettled(members, links)
+    other = (open_.filter("component = main").withColumn("draw", F.xxhash64("bucket", "first"))
+             .groupBy("bucket").agg(F.min(F.struct("draw", "first", "own", "n_shingles")).alias("y")))
+    more = (open_.filter("component <> main").alias("x").join(other, "bucket")
+            .filter(_can_be_similar("x", "y", percent))
+            .select(F.least("x.first", "y.first").alias("a"),
+                    F.greatest("x.first", "y.first").alias("b")).distinct()
+            .join(compared.union(near), ["a", "b"], "left_anti"))
+    more = cut_lineage(more)
+    links = links.union(_verified(more, items, percent))
+
     # Then the pairs that share a bucket, but no component yet. The largest component of a
     # bucket needs no pairs of its own.
     open_ = _unsettled(members, links)
@@ -221,7 +234,7 @@ def group_near_copies(docs: DataFrame, percent: int = SIMILAR_PERCENT, key: str
                          == F.col("x.bucket")))
              .select(F.least("x.first", "y.first").alias("a"),
                      F.greatest("x.first", "y.first").alias("b")).distinct()
-             .join(compared.union(near), ["a", "b"], "left_anti"))
+             .join(compared.union(near).union(more), ["a", "b"], "left_anti"))
     labels = connected(links.union(_verified(cut_lineage(pairs), items, percent)))
 
     first = sets.select(*same_set, "first").join(

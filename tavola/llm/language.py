@@ -200,11 +200,10 @@ def fit(labelled: DataFrame, limit: int = TRAINING_TEXTS, key: str = "doc_id",
     n, draw, place = unused(labelled, "n", "draw", "place")
     # Of a large language, only the texts with a low draw can be among its first ones. There is
     # one count per language, as in the model itself.
-    known = rows.select(key, lang).distinct()
-    sizes = known.groupBy(lang).agg(F.count(F.lit(1)).alias(n))
-    least = (known.join(F.broadcast(sizes), lang)
+    sizes = rows.groupBy(lang).agg(F.approx_count_distinct(key).alias(n))
+    least = (rows.select(key, lang).join(F.broadcast(sizes), lang)
              .withColumn(draw, F.shiftrightunsigned(order[0], 11) / F.lit(float(1 << 53)))
-             .filter(F.col(draw) * F.col(n) < 4 * LEAST_TEXTS)
+             .filter(F.col(draw) * F.col(n) < 4 * LEAST_TEXTS).select(key, lang, draw).distinct()
              .withColumn(place, F.row_number().over(Window.partitionBy(lang).orderBy(draw, key)))
              .filter(F.col(place) <= LEAST_TEXTS).select(key))
     chosen = rows.select(key).distinct().orderBy(*order).limit(limit).union(least).distinct()

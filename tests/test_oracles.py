@@ -36,8 +36,6 @@ CASES = [
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         return str(v)
-    if isinstance(v, float):
-        return round(v, 6)
     if getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
@@ -54,7 +52,9 @@ def test_matches_reference_sql(spark, data_dir, fn, sql):
     want = sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
     got = sorted((tuple(_norm(v) for v in r) for r in fn(load_tables(spark, path)).collect()),
                  key=repr)
-    assert got == want
+    near = lambda v: pytest.approx(v, rel=1e-12) if isinstance(v, float) else v
+    assert len(got) == len(want)
+    assert all(g == tuple(map(near, w)) for g, w in zip(got, want))
 
 
 def test_sorted_outputs_keep_their_order(spark, data_dir):

@@ -4,11 +4,14 @@ Every set of shingles gets a similarity sketch, in which two sets agree at a pos
 often as they are similar. Sets that agree in a whole band of positions are compared in
 full. Groups of copies stay cheap: a set is first compared with one or two members of each
 band's bucket, and pairs are formed only between sets that this has not yet joined, and
-that can be similar by what each has that no other set has.
+that can be similar by what each has that no other set has, and by bitmaps of their items.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
@@ -27,6 +30,8 @@ BANDS = 32
 BAND_POSITIONS = 4
 POSITIONS = BANDS * BAND_POSITIONS
 _EMPTY = np.int64(1 << 40)
+#: 64-bit words of the bitmap in which every item of a set marks one bit.
+MARK_WORDS = 16
 
 SKETCH = T.StructType([T.StructField("n_shingles", T.LongType()),
                        T.StructField("set_1", T.LongType()), T.StructField("set_2", T.LongType()),
@@ -110,12 +115,26 @@ def _sketches(texts: pa.Array) -> pa.Array:
         names=SKETCH.names)
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
+def item_marks(items: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One row of `MARK_WORDS` words for each set, with the bits that its items mark."""
+    marks = np.zeros((len(sizes), MARK_WORDS), np.uint64)
+    place = mix(items, seed=7)
+    word = ((place >> np.uint64(6)) % np.uint64(MARK_WORDS)).astype(int)
+    bit = np.uint64(1) << (place & np.uint64(63))
+    np.bitwise_or.at(marks, (np.repeat(np.arange(len(sizes)), sizes), word), bit)
+    return marks
+
+
+@F.arrow_udf(T.StructType([T.StructField("items", T.ArrayType(T.LongType())),
+                           T.StructField("marks", T.ArrayType(T.LongType()))]))
 def _shingles(texts: pa.Array) -> pa.Array:
-    parts = [shingle_sets(part) for part in chunks(texts)]
-    ends = np.concatenate([[0], *(sizes for _, sizes in parts)]).cumsum()
-    items = np.concatenate([items for items, _ in parts])
-    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(items.view(np.int64)))
+    items, sizes, marks = zip(*((*sets, item_marks(*sets))
+                                for sets in map(shingle_sets, chunks(texts))))
+    ends = np.concatenate([[0], *sizes]).cumsum().astype(np.int32)
+    steps = np.arange(len(ends), dtype=np.int32) * MARK_WORDS
+    lists = [pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(x).ravel().view(np.int64)))
+             for at, x in ((ends, items), (steps, marks))]
+    return pa.StructArray.from_arrays(lists, names=["items", "marks"])
 
 
 def _size_fits(a: Column, b: Column, percent: int) -> Column:
@@ -146,10 +165,18 @@ def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _can_be_similar(a: str, b: str, percent: int) -> Column:
-    """Whether two sets can be similar enough, given what each has that no other set has."""
-    rest = [F.col(f"{x}.n_shingles") - F.col(f"{x}.own") for x in (a, b)]
-    union = F.col(f"{a}.own") + F.col(f"{b}.own") + F.greatest(*rest)
-    return 100 * F.least(*rest) >= percent * union
+    """Whether two sets can be similar enough.
+
+    They can't share what one has that no other set has (`own`). Each shared item marks the
+    same bit in both sets, so they share no more items than bits, but for the items that
+    found their bit marked already (`spare`).
+    """
+    n = [F.col(f"{x}.n_shingles") for x in (a, b)]
+    bits = reduce(add, [F.bit_count(F.col(f"{a}.marks")[i].bitwiseAND(F.col(f"{b}.marks")[i]))
+                        for i in range(MARK_WORDS)])
+    shared = F.least(n[0] - F.col(f"{a}.own"), n[1] - F.col(f"{b}.own"),
+                     bits + F.least(f"{a}.spare", f"{b}.spare"))
+    return (100 + percent) * shared >= percent * (n[0] + n[1])
 
 
 def group_near_copies(docs: DataFrame, percent: int = SIMILAR_PERCENT, key: str = "doc_id",
@@ -178,7 +205,8 @@ def group_near_copies(docs: DataFrame, percent: int = SIMILAR_PERCENT, key: str
     nodes = members.select(F.col("first").alias(key)).distinct()
     items = cut_lineage(docs.select(key, F.col(text).cast("string").alias("text"))
                         .join(nodes, key, "left_semi")
-                        .select(F.col(key).alias("first"), _shingles("text").alias("items")))
+                        .select(F.col(key).alias("first"), _shingles("text").alias("s"))
+                        .select("first", "s.*"))
 
     # First each set with one member of its buckets.
     compared = members.filter((F.col("first") != F.col("pivot.first")) & _size_fits(
@@ -195,10 +223,13 @@ def group_near_copies(docs: DataFrame, percent: int = SIMILAR_PERCENT, key: str
            .select("first", F.explode("items").alias("item")).groupBy("item")
            .agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("first")).filter("n = 1")
            .groupBy("first").agg(F.count(F.lit(1)).alias("own")))
+    spare = F.size("items") - reduce(add, [F.bit_count(F.col("marks")[i]) for i in range(MARK_WORDS)])
     members = cut_lineage(members.join(open_.select("bucket").distinct(), "bucket", "left_semi")
                           .join(own, "first", "left").fillna(0, ["own"])
-                          .join(sets.select("first", "bands"), "first"))
-    center = members.groupBy("bucket").agg(F.min(F.struct("own", "first", "n_shingles")).alias("y"))
+                          .join(sets.select("first", "bands"), "first")
+                          .join(items.select("first", "marks", spare.alias("spare")), "first"))
+    center = members.groupBy("bucket").agg(
+        F.min(F.struct("own", "first", "n_shingles", "spare", "marks")).alias("y"))
     near = (members.alias("x").join(center, "bucket")
             .filter((F.col("x.first") != F.col("y.first")) & _can_be_similar("x", "y", percent))
             .select(F.least("x.first", "y.first").alias("a"),

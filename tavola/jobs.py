@@ -8,14 +8,15 @@ tables write a new committed version under the session's shared work folder
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tavola.operators import baskets, integrity, menu, occupancy, orders, reports, reservations, \
-    seating, validation
+from tavola.operators import baskets, demand, integrity, menu, occupancy, orders, reports, \
+    reservations, seating, validation
 from tavola.plans import bookings, customers, guest_merge, menu_changes, nightly, order_changes, \
-    replay, seating_changes
+    replay, seating_changes, sharing
 from tavola.plans.common import Change, store_change
 from tavola.sources import io, requests
 from tavola.sources.storage import scratch_path
@@ -123,6 +124,14 @@ def category_item_counts(spark: SparkSession, path: str) -> DataFrame:
     return menu.category_item_counts(_t(spark, path))
 
 
+def menu_performance(spark: SparkSession, path: str) -> DataFrame:
+    return demand.menu_performance(_t(spark, path))
+
+
+def demand_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return demand.demand_forecast(_t(spark, path))
+
+
 def add_menu_items(spark: SparkSession, path: str) -> DataFrame:
     return _stored(spark, path, menu_changes.add_menu_items)
 
@@ -156,6 +165,14 @@ def merge_guests(spark: SparkSession, path: str) -> DataFrame:
     return store_change(t, guest_merge.merge_guests(t), scratch_path(spark, "tables"))
 
 
+def share_safe_copy(spark: SparkSession, path: str) -> DataFrame:
+    """Stores a copy without guest contacts. Set `spark.tavola.sharing.secret` to give guests
+    the same replacements in several copies; otherwise each copy has a secret of its own."""
+    secret = spark.conf.get("spark.tavola.sharing.secret", None) or secrets.token_hex(32)
+    return sharing.share_safe_copy(_t(spark, path), spark.read.parquet(f"{path}/guest_snapshot.parquet"),
+                                   secret, scratch_path(spark, "shared-copy"))
+
+
 # Orders
 def merge_order_lines(spark: SparkSession, path: str) -> DataFrame:
     return validation.merge_order_lines(_t(spark, path))
@@ -312,6 +329,10 @@ def table_occupancy(spark: SparkSession, path: str) -> DataFrame:
     return occupancy.table_occupancy(_t(spark, path))
 
 
+def peak_hours(spark: SparkSession, path: str) -> DataFrame:
+    return occupancy.peak_hours(_t(spark, path))
+
+
 def table_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return seating.table_snapshot(_t(spark, path))
 

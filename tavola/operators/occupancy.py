@@ -176,3 +176,64 @@ SELECT date, status, count(*) AS stays, avg(minutes) AS avg_minutes,
   quantile_cont(minutes, 0.5) AS median_minutes, max(minutes) AS longest_minutes
 FROM stays WHERE minutes IS NOT NULL GROUP BY date, status
 """
+
+
+def peak_hours(t: Tables) -> DataFrame:
+    """How many orders were open at once, hour by hour: `hour, peak_orders, peak_at,
+    orders_open, avg_orders`.
+
+    An order is open from its first to its last status change. `peak_at` is the earliest
+    moment of the hour with the largest number.
+
+    Orders are cut by the hour. Openings and closings are added up by the minute first and
+    then within each minute, so that no task has to put a whole hour in order.
+    """
+    hour_after = F.col("hour") + F.expr("interval 1 hour")
+    parts = (t.order_status_history.groupBy("order_id")
+             .agg(F.min("changed_at").alias("since"), F.max("changed_at").alias("until"))
+             .filter("since < until")
+             .withColumn("hour", F.explode(F.expr(
+                 "sequence(date_trunc('hour', since), "
+                 "date_trunc('hour', until - interval 1 microsecond), interval 1 hour)")))
+             .select("hour", F.greatest("since", "hour").alias("a"), F.least("until", hour_after).alias("b")))
+    length = F.unix_micros("b") - F.unix_micros("a")
+    hours = parts.groupBy("hour").agg(F.count(F.lit(1)).alias("orders_open"),
+                                      (F.sum(length) / _HOUR).alias("avg_orders"))
+    changes = (parts.select("hour", F.inline(F.array(
+                   F.struct(F.col("a").alias("at"), F.lit(1).alias("change")),
+                   F.struct(F.col("b").alias("at"), F.lit(-1).alias("change")))))
+               .filter(F.col("at") < hour_after)
+               .groupBy("hour", "at").agg(F.sum("change").alias("change"))
+               .withColumn("minute", F.date_trunc("minute", "at")))
+    earlier = Window.partitionBy("hour").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = changes.groupBy("hour", "minute").agg(F.sum("change").alias("change")).select(
+        "hour", "minute", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+    upto = Window.partitionBy("hour", "minute").orderBy("at").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    peaks = (changes.withColumn("within", F.sum("change").over(upto)).join(minutes, ["hour", "minute"])
+             .groupBy("hour").agg(F.max(F.struct((F.col("before") + F.col("within")).alias("orders"),
+                                                 (-F.unix_micros("at")).alias("at"))).alias("peak")))
+    return hours.join(peaks, "hour").select(
+        "hour", F.col("peak.orders").alias("peak_orders"),
+        F.timestamp_micros(-F.col("peak.at")).alias("peak_at"), "orders_open", "avg_orders")
+
+
+PEAK_HOURS_SQL = """
+WITH spans AS (
+  SELECT min(changed_at) AS since, max(changed_at) AS until FROM order_status_history
+  GROUP BY order_id HAVING min(changed_at) < max(changed_at)),
+parts AS (
+  SELECT hour, greatest(since, hour) AS a, least(until, hour + INTERVAL 1 HOUR) AS b
+  FROM (SELECT *, unnest(generate_series(date_trunc('hour', since), until, INTERVAL 1 HOUR)) AS hour
+        FROM spans) WHERE hour < until),
+levels AS (
+  SELECT x.hour, x.a AS moment, count(*) AS orders
+  FROM (SELECT DISTINCT hour, a FROM parts) x
+  JOIN parts p ON p.hour = x.hour AND p.a <= x.a AND x.a < p.b GROUP BY ALL),
+peaks AS (
+  SELECT *, row_number() OVER (PARTITION BY hour ORDER BY orders DESC, moment) AS place FROM levels)
+SELECT hour, orders AS peak_orders, moment AS peak_at, orders_open, avg_orders
+FROM peaks JOIN (SELECT hour, count(*) AS orders_open, sum(epoch_us(b) - epoch_us(a)) / 3.6e9 AS avg_orders
+                 FROM parts GROUP BY hour) USING (hour)
+WHERE place = 1
+"""

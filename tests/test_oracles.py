@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tavola.operators import baskets, menu, occupancy, orders, reports, reservations, seating
+from tavola.operators import baskets, demand, menu, occupancy, orders, reports, reservations, seating
 from tavola.sources.tables import load_tables
 
 CASES = [
@@ -28,6 +28,8 @@ CASES = [
     (reservations.stored_booking_overlaps, reservations.STORED_BOOKING_OVERLAPS_SQL),
     (occupancy.table_occupancy, occupancy.TABLE_OCCUPANCY_SQL),
     (occupancy.free_booking_windows, occupancy.FREE_BOOKING_WINDOWS_SQL),
+    (occupancy.peak_hours, occupancy.PEAK_HOURS_SQL),
+    (demand.menu_performance, demand.MENU_PERFORMANCE_SQL),
     (occupancy.service_times, occupancy.SERVICE_TIMES_SQL),
     (baskets.items_ordered_together, baskets.ITEMS_ORDERED_TOGETHER_SQL),
 ]

@@ -197,16 +197,21 @@ def fit(labelled: DataFrame, limit: int = TRAINING_TEXTS, key: str = "doc_id",
     """
     rows = labelled.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
     order = F.xxhash64(F.lit(3), key), F.col(key)
-    n, draw, place = unused(labelled, "n", "draw", "place")
-    # Of a large language, only the texts with a low draw can be among its first ones. There is
-    # one count per language, as in the model itself.
-    sizes = rows.groupBy(lang).agg(F.approx_count_distinct(key).alias(n))
-    least = (rows.select(key, lang).join(F.broadcast(sizes), lang)
+    n, total, draw, place = unused(labelled, "n", "total", "draw", "place")
+    # Only texts with a low draw can be among the first ones, of all or of a large language. The
+    # others are left out before the rest meets. There is one count per language, as in the
+    # model itself.
+    sizes = rows.groupBy(lang).agg(F.approx_count_distinct(key).alias(n)).withColumn(
+        total, F.sum(n).over(Window.partitionBy()))
+    sized = rows.select(key, lang).join(F.broadcast(sizes), lang)
+    first = (sized.filter((order[0] / F.lit(2.0 ** 64) + 0.5) * F.col(total) < 4 * limit)
+             .select(key).distinct().orderBy(*order).limit(limit))
+    least = (sized
              .withColumn(draw, F.shiftrightunsigned(order[0], 11) / F.lit(float(1 << 53)))
              .filter(F.col(draw) * F.col(n) < 4 * LEAST_TEXTS).select(key, lang, draw).distinct()
              .withColumn(place, F.row_number().over(Window.partitionBy(lang).orderBy(draw, key)))
              .filter(F.col(place) <= LEAST_TEXTS).select(key))
-    chosen = rows.select(key).distinct().orderBy(*order).limit(limit).union(least).distinct()
+    chosen = first.union(least).distinct()
     sample = rows.join(F.broadcast(chosen), key).select(key, text, lang).orderBy(key, lang).collect()
     return train([r[1] for r in sample], [str(r[2]) for r in sample])
 

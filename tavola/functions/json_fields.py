@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 NUMBER = "decimal(38,18)"
 LARGEST = "99999999999999999999"
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+_NUMERIC_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def with_parsed(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -65,6 +66,15 @@ def typed_number(v: Column, t: Column, path: str = "$") -> Column:
             .when(t == "STRING", F.try_variant_get(v, path, "string").try_cast(NUMBER)))
 
 
+def above_zero(v: Column, path: str) -> Column:
+    """Whether the field is a finite number above 0, however large or small; numbers may
+    come as text."""
+    t, text = json_type(v, path), F.try_variant_get(v, path, "string")
+    value = (F.when(t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL"), F.try_variant_get(v, path, "double"))
+             .when((t == "STRING") & text.rlike(_NUMERIC_TEXT), text.try_cast("double")))
+    return F.coalesce((value > 0) & (value < float("inf")), F.lit(False))
+
+
 def whole_number(n: Column) -> Column:
     """`n` as bigint when it has no fraction; else null."""
     return F.when(n == F.floor(n), n.try_cast("bigint"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tavola import schema as S
-from tavola.functions.json_fields import is_object, json_bool, json_number, json_string, \
+from tavola.functions.json_fields import above_zero, is_object, json_bool, json_number, json_string, \
     json_type, json_whole
 from tavola.functions.text import strip_ws
 from tavola.plans.common import Change
@@ -29,7 +29,7 @@ def add_menu_items(t: Tables) -> Change:
     parsed = reqs.select(
         "seq", "issued_at", is_object(v).alias("obj"),
         strip_ws(name_raw).alias("name"),
-        price.alias("price_n"),
+        above_zero(v, "$.price").alias("price_ok"),
         F.round(price, 2).alias("price_r"),
         json_whole(v, "$.category_id").alias("category_id"),
         F.when(avail_type.isNull() | (avail_type == "VOID"), F.lit(True))
@@ -43,10 +43,11 @@ def add_menu_items(t: Tables) -> Change:
     base_reason = (
         F.when(~F.col("obj"), "invalid_body")
         .when(F.col("name").isNull() | (F.col("name") == ""), "name_required")
-        .when(F.col("price_n").isNull() | (F.col("price_n") <= 0), "invalid_price")
+        .when(~F.col("price_ok"), "invalid_price")
         .when(F.col("category_id").isNull() | (F.col("category_id") <= 0), "invalid_category")
         .when(F.col("cat_known").isNull() | (F.length("name") > 100)
-              | (F.col("price_r") <= 0) | (F.col("price_r") > F.lit(S.MAX_MONEY).cast("decimal(12,2)"))
+              | ~F.coalesce((F.col("price_r") > 0) & (F.col("price_r") <= F.lit(S.MAX_MONEY).cast("decimal(12,2)")),
+                            F.lit(False))
               | F.col("avail_bad") | F.col("stored_dup").isNotNull(), "constraint_violation"))
     j = j.withColumn("base_reason", base_reason)
     first = (j.filter(F.col("base_reason").isNull()).groupBy("name", "category_id")
@@ -57,7 +58,7 @@ def add_menu_items(t: Tables) -> Change:
     out = j.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     outcomes = out.select(
         "seq", "accepted", "reason", "name",
-        F.when(F.col("price_n") > 0, F.col("price_r").try_cast("decimal(10,2)")).alias("price"),
+        F.when(F.col("price_ok"), F.col("price_r").try_cast("decimal(10,2)")).alias("price"),
         "category_id", "available")
     added = out.filter("accepted").select(
         "seq", "issued_at", "name", F.col("price_r").alias("price"), "category_id", "available")

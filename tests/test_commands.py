@@ -175,3 +175,17 @@ def test_menu_additions_and_availability_use_row_changes(spark):
     got = {r.seq: r.reason for r in flipped.outcomes.collect()}
     assert got == {5: None, 6: "invalid_availability"}
     assert flipped.tables.menu_items.first().available is False
+
+
+def test_extreme_prices(spark):
+    from tavola.plans import menu_changes
+    prices = ['"1e30"', "1e30", "1e-25", '"1e-25"', '"2.5"', '"-1e30"', '"NaN"', '"5d"', "0", "1e999"]
+    t = make_tables(spark, categories=[(1, "Tea", STAMP)], api_requests=[
+        request(i, "POST", "/menu", f'{{"name": "Tea {i}", "category_id": 1, "price": {p}}}')
+        for i, p in enumerate(prices)])
+    got = {r.seq: (r.reason, r.price) for r in menu_changes.add_menu_items(t).outcomes.collect()}
+    breach, invalid = "constraint_violation", ("invalid_price", None)
+    assert [got[i] for i in range(9)] == [
+        (breach, None), (breach, None), (breach, Decimal(0)), (breach, Decimal(0)),
+        (None, Decimal("2.50")), invalid, invalid, invalid, invalid]
+    assert got[9][0] in ("invalid_price", "invalid_body")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from tavola.functions.text import strip_ws
-from tavola.plans.common import Change, cut_lineage
+from tavola.plans.common import Change
 from tavola.plans.customers import customer_match_groups
+from tavola.sources.storage import stored_step
 from tavola.sources.tables import Tables
 
 
@@ -19,12 +20,12 @@ def merge_guests(t: Tables) -> Change:
     name, phone, email, merged_records, order_count, reservation_count`.
     """
     groups = customer_match_groups(t).select(F.col("customer_id").alias("id"), "group_id")
-    c = cut_lineage(t.customers.join(groups, "id", "left").withColumns({
+    c = stored_step(t.customers.join(groups, "id", "left").withColumns({
         "guest_id": F.coalesce("group_id", "id"), "phone": strip_ws("phone"),
         "email": F.lower(strip_ws("email"))}).drop("group_id"))
     first = lambda col: F.min(F.when(F.col(col) != "", F.struct("id", col)))[col].alias(col)
     own = F.min(F.struct("id", "name", "created_at", "updated_at"))
-    merged = cut_lineage(c.groupBy("guest_id").agg(
+    merged = stored_step(c.groupBy("guest_id").agg(
         own.alias("own"), first("phone"), first("email"), F.count(F.lit(1)).alias("merged_records")))
 
     record = c.select(F.col("id").alias("customer_id"), "guest_id")

@@ -25,11 +25,12 @@ from tavola.functions.json_fields import is_object, json_string
 from tavola.functions.text import clean_text
 from tavola.operators.orders import order_totals
 from tavola.operators.validation import order_checks, transition_allowed
-from tavola.plans.common import Change, cut_lineage, with_new_ids
+from tavola.plans.common import Change, with_new_ids
 from tavola.plans.customers import resolve_contacts
 from tavola.plans.rows import status_history
 from tavola.plans.seating_changes import last_touch, refresh_tables, set_statuses
 from tavola.sources.requests import commands, contact_columns
+from tavola.sources.storage import stored_step
 from tavola.sources.tables import Tables
 
 TOTAL = "decimal(20,2)"
@@ -53,7 +54,7 @@ def apply_status_changes(t: Tables, changes: DataFrame) -> Tables:
 
     The changes feed three tables, so they are materialised once.
     """
-    changes = cut_lineage(changes)
+    changes = stored_step(changes)
     last = (changes.groupBy("order_id")
             .agg(F.max(F.struct("seq", "new_status", "issued_at")).alias("l"))
             .select(F.col("order_id").alias("id"), F.col("l.new_status").alias("new_status"),
@@ -70,7 +71,7 @@ def advance_orders(t: Tables) -> Change:
     """Apply status updates in arrival order, allowing only the permitted transitions."""
     # Requests and the per-order state feed every round; materialising them keeps
     # each round's plan flat instead of re-deriving all earlier rounds.
-    reqs = cut_lineage(_status_requests(t, "advance_order").drop("v"))
+    reqs = stored_step(_status_requests(t, "advance_order").drop("v"))
     valid = reqs.filter(F.col("asked").isin(*S.ORDER_STATUSES) & F.col("found").isNotNull())
     state = (valid.select("order_id", "stored_status").distinct()
              .select("order_id", F.col("stored_status").alias("cur"),
@@ -91,7 +92,7 @@ def advance_orders(t: Tables) -> Change:
                                                        F.col("cur").alias("old"),
                                                        F.col("n.asked").alias("new")))))
                          .otherwise(F.col("steps")).alias("steps")))
-        state = cut_lineage(state)
+        state = stored_step(state)
     j = reqs.join(state.select("order_id", "steps"), "order_id", "left")
     mine = F.filter("steps", lambda s: s["seq"] == F.col("seq"))
     before = F.filter("steps", lambda s: s["seq"] < F.col("seq"))
@@ -181,7 +182,7 @@ def place_orders(t: Tables) -> Change:
     """Create pending orders with their lines; one accepted order per table per batch."""
     # The checked requests are reused by every output below; materialising them
     # keeps the plans small and parses each body once.
-    checked = cut_lineage(order_checks(t))
+    checked = stored_step(order_checks(t))
     first = (checked.filter(F.col("reason").isNull()).groupBy("table_id")
              .agg(F.min("seq").alias("won")))
     j = checked.join(first, "table_id", "left")
@@ -197,13 +198,13 @@ def place_orders(t: Tables) -> Change:
 
     def tables() -> Tables:
         # The accepted requests feed ids, guests, lines and history; derive them once.
-        accepted = cut_lineage(won)
+        accepted = stored_step(won)
         # Guests: resolved for accepted requests only; anonymous ones get none.
         contacts = accepted.filter(~F.col("anonymous")).select("seq", "issued_at", "name", "phone",
                                                           "email")
         resolved, new_customers = resolve_contacts(t, contacts)
         # The new orders feed the orders, their lines and their history rows.
-        new_orders = cut_lineage(
+        new_orders = stored_step(
             with_new_ids(accepted, t.dine_orders, ["seq"])
             .join(resolved.select("seq", F.col("resolved_id").alias("customer_id")), "seq", "left"))
         orders = new_orders.select(

@@ -31,13 +31,14 @@ from tavola.operators.orders import order_totals
 from tavola.operators.validation import booking_requests, order_requests, resolve_tables, \
     transition_allowed
 from tavola.plans.bookings import PAUSES, WINDOW_SECONDS, serial_slot_rule
-from tavola.plans.common import cut_lineage, max_id, rank_by, with_new_ids
+from tavola.plans.common import max_id, rank_by, with_new_ids
 from tavola.plans.customers import resolve_contacts
 from tavola.plans.menu_changes import add_menu_items
 from tavola.plans.rows import update_rows
 from tavola.plans.seating_changes import refresh_tables
 from tavola.sources.io import read_written, write_changes
 from tavola.sources.requests import commands, contact_columns
+from tavola.sources.storage import stored_step
 from tavola.sources.tables import Tables
 
 TOTAL = "decimal(20,2)"
@@ -65,8 +66,8 @@ class Replay:
 
     def __init__(self, t: Tables, batch: DataFrame):
         log = rank_by(batch.dropDuplicates(["seq"]), ["seq"], "pos")
-        self.t = t.replace(api_requests=cut_lineage(log))
-        self.log = cut_lineage(commands(self.t).select("seq", "pos", "issued_at", "kind",
+        self.t = t.replace(api_requests=stored_step(log))
+        self.log = stored_step(commands(self.t).select("seq", "pos", "issued_at", "kind",
                                                        "target_id", "v"))
         self.kinds = {r["kind"] for r in self.log.select("kind").distinct().collect()}
         self.places = self.t.api_requests.select("seq", "pos")
@@ -89,10 +90,10 @@ class Replay:
     # Menu
     def _menu(self) -> None:
         """Items with the position they exist from, and judged availability requests."""
-        added = cut_lineage(self._for(add_menu_items(self.t).outcomes, "add_menu_item"))
+        added = stored_step(self._for(add_menu_items(self.t).outcomes, "add_menu_item"))
         fresh = added.filter("accepted").join(self.log.select("seq", "pos", "issued_at"), "seq")
         fresh = self._for(fresh, "add_menu_item")
-        self.new_items = cut_lineage(with_new_ids(fresh, self.t.menu_items, ["seq"]))
+        self.new_items = stored_step(with_new_ids(fresh, self.t.menu_items, ["seq"]))
         items = _union(
             self.t.menu_items.select("id", "price", "available", F.lit(0).cast("long").alias("born")),
             self.new_items.select("id", "price", "available", F.col("pos").alias("born")))
@@ -100,7 +101,7 @@ class Replay:
             "seq", "pos", "issued_at", "kind", F.col("target_id").alias("id"),
             F.when(is_object(F.col("v")), json_bool(F.col("v"), "$.available")).alias("wanted"))
         known = F.coalesce(F.col("born") < F.col("pos"), F.lit(False))
-        self.switched = cut_lineage(asked.join(items.select("id", "born"), "id", "left").withColumn(
+        self.switched = stored_step(asked.join(items.select("id", "born"), "id", "left").withColumn(
             "reason", F.when(F.col("wanted").isNull(), "invalid_availability")
             .when(~known, "item_not_found")))
         self.items = items
@@ -134,7 +135,7 @@ class Replay:
                  .when(F.col("req_table_id").isNull() & F.col("req_table_number").isNull(),
                        "table_required")
                  .when(F.col("table_id").isNull(), "table_not_found"))
-        self.placing = cut_lineage(reqs.join(checks, "pos", "left").select(
+        self.placing = stored_step(reqs.join(checks, "pos", "left").select(
             "seq", "pos", "issued_at", F.lit("place_order").alias("kind"), "table_id",
             early.alias("early"), "item_reason", "total", "cart",
             F.when(is_object(v), _notes(v)).alias("notes"), *contact_columns(v)))
@@ -146,7 +147,7 @@ class Replay:
             asked.alias("asked"))
         self.top_order = max_id(self.t.dine_orders).first()[0]
         later = F.coalesce(F.col("order_id") > self.top_order, F.lit(False))
-        asks = cut_lineage(asks.withColumn("later", later))
+        asks = stored_step(asks.withColumn("later", later))
         self.later_asks = asks.filter("later").drop("later")
         asks = asks.filter("not later").drop("later")
         ids = asks.select("order_id").distinct()
@@ -159,8 +160,8 @@ class Replay:
                   .join(ids, "order_id", "left_semi")
                   .join(totals.select("order_id", "total"), "order_id", "left")
                   .join(has_payment, "order_id", "left"))
-        stored = cut_lineage(self._for(stored, *ORDER_CHANGES))
-        self.order_asks = cut_lineage(judge_order_changes(asks, stored))
+        stored = stored_step(self._for(stored, *ORDER_CHANGES))
+        self.order_asks = stored_step(judge_order_changes(asks, stored))
         ended = self.order_asks.filter(F.col("new_status").isin("paid", "cancelled")).select(
             F.col("order_id").alias("id"), F.col("pos").alias("ended"))
         self.stored_until = (self.t.dine_orders.filter(F.col("status").isin(*S.ACTIVE_ORDER_STATUSES))
@@ -174,7 +175,7 @@ class Replay:
         reqs = booking_requests(self.t).join(self.places, "seq")
         reqs = self._for(reqs, "book_reservation")
         early = F.when(~F.col("reason").isin("table_maintenance", "over_capacity"), F.col("reason"))
-        self.booking = cut_lineage(reqs.select(
+        self.booking = stored_step(reqs.select(
             "seq", "pos", "issued_at", F.lit("book_reservation").alias("kind"), "table_id",
             "reservation_time", "guest_count", early.alias("early"),
             (F.col("guest_count") > F.col("capacity")).alias("over"), _notes(v).alias("notes"),
@@ -184,12 +185,12 @@ class Replay:
             self._asked("status").alias("asked"))
         self.top_reservation = max_id(self.t.reservations).first()[0]
         later = F.coalesce(F.col("id") > self.top_reservation, F.lit(False))
-        self.later_status = cut_lineage(asks.filter(later))
+        self.later_status = stored_step(asks.filter(later))
         stored = self.t.reservations.select("id", "table_id", "reservation_time", "status")
-        self.status_asks = cut_lineage(
+        self.status_asks = stored_step(
             asks.filter(~later).join(stored, "id", "left")
             .withColumn("reason", _status_reason(F.col("table_id").isNotNull())))
-        self.taken = cut_lineage(self._for(self._taken_slots(), "book_reservation"))
+        self.taken = stored_step(self._for(self._taken_slots(), "book_reservation"))
 
     def _taken_slots(self) -> DataFrame:
         """Positions of booking requests near a stored reservation that is booked then."""
@@ -220,11 +221,11 @@ class Replay:
             "seq", "pos", "issued_at", "kind", F.col("target_id").alias("table_id"),
             self._asked("status").alias("asked")).join(tables, "table_id", "left")
         valid = F.coalesce(F.col("asked").isin(*S.TABLE_STATUSES), F.lit(False))
-        self.table_asks = cut_lineage(asks.withColumn("early", F.when(~valid, "invalid_status").when(
+        self.table_asks = stored_step(asks.withColumn("early", F.when(~valid, "invalid_status").when(
             F.col("status").isNull(), "table_not_found")).drop("status"))
         self.closing = self.table_asks.filter("early is null and asked = 'maintenance'")
         refresh = F.lit("refresh").alias("touch")
-        self.touches = cut_lineage(_union(
+        self.touches = stored_step(_union(
             self.order_asks.filter("reason is null").select("table_id", "pos", refresh),
             self.status_asks.filter("reason is null").select("table_id", "pos", refresh),
             self.table_asks.filter("early is null and asked <> 'maintenance'")
@@ -233,7 +234,7 @@ class Replay:
                        self.booking.filter("early is null").select(
                            "pos", "kind", "table_id", "reservation_time", "over"),
                        self.closing.select("pos", "kind", "table_id"))
-        self.open = cut_lineage(found.join(tables, "table_id").join(self.stored_until, "table_id", "left")
+        self.open = stored_step(found.join(tables, "table_id").join(self.stored_until, "table_id", "left")
                                 .join(self.taken, "pos", "left"))
 
     # Rounds
@@ -241,13 +242,13 @@ class Replay:
         won = self.open.select("pos", "kind", "table_id").limit(0).withColumn("id", F.lit(0).cast("long"))
         while True:
             self._later_changes(won)
-            judged = cut_lineage(self._judge(won))
+            judged = stored_step(self._judge(won))
             new = judged.filter("reason is null").select("pos", "kind", "table_id")
             changed = new.select("pos").exceptAll(won.select("pos")).union(
                 won.select("pos").exceptAll(new.select("pos")))
             if not changed.take(1):
                 break
-            won = cut_lineage(_union(
+            won = stored_step(_union(
                 rank_positions(new.filter("kind = 'place_order'"), "pos", "rank")
                 .withColumn("id", F.col("rank") + self.top_order).drop("rank"),
                 rank_positions(new.filter("kind = 'book_reservation'"), "pos", "rank")
@@ -262,11 +263,11 @@ class Replay:
             F.lit("pending").alias("status"), F.lit(None).cast("boolean").alias("has_payment"))
         orders = (orders.join(self.later_asks.select("order_id").distinct(), "order_id", "left_semi")
                   .join(self.placing.select(F.col("pos").alias("born"), "total"), "born"))
-        self.later_order_asks = cut_lineage(judge_order_changes(self.later_asks, cut_lineage(orders)))
+        self.later_order_asks = stored_step(judge_order_changes(self.later_asks, stored_step(orders)))
         bookings = won.filter("kind = 'book_reservation'").select(
             "id", "table_id", F.col("pos").alias("born"))
         known = F.coalesce(F.col("born") < F.col("pos"), F.lit(False))
-        self.later_status_asks = cut_lineage(self.later_status.join(bookings, "id", "left").withColumn(
+        self.later_status_asks = stored_step(self.later_status.join(bookings, "id", "left").withColumn(
             "reason", _status_reason(known)))
 
     def _judge(self, won: DataFrame) -> DataFrame:
@@ -294,7 +295,7 @@ class Replay:
             .when(kind == "set_table_status", F.when(busy, "active_order"))
             .otherwise(F.when(closed, "table_maintenance").when(F.col("over"), "over_capacity")
                        .when(F.col("taken"), "slot_conflict")))
-        j = cut_lineage(j.select("pos", "kind", "table_id", "reservation_time", "reason"))
+        j = stored_step(j.select("pos", "kind", "table_id", "reservation_time", "reason"))
         slots = (j.filter("kind = 'book_reservation' and reason is null")
                  .join(self._pauses(won), "pos", "left"))
         kept = serial_slot_rule(slots, "table_id", "reservation_time", "pos", pauses="pauses")
@@ -337,12 +338,12 @@ class Replay:
                 "id", "seq", "issued_at", F.col("wanted").alias("available")))
 
         ids = self.won.select("pos", "id")
-        placed = cut_lineage(self._for(self.placing.join(ids, "pos"), "place_order"))
-        booked = cut_lineage(self._for(self.booking.join(ids, "pos"), "book_reservation"))
+        placed = stored_step(self._for(self.placing.join(ids, "pos"), "place_order"))
+        booked = stored_step(self._for(self.booking.join(ids, "pos"), "book_reservation"))
         guests = ["seq", "issued_at", "name", "phone", "email"]
-        resolved, new_guests = resolve_contacts(t, cut_lineage(_union(
+        resolved, new_guests = resolve_contacts(t, stored_step(_union(
             placed.filter("not anonymous").select(guests), booked.select(guests))))
-        guest = cut_lineage(resolved.select("seq", F.col("resolved_id").alias("customer_id")))
+        guest = stored_step(resolved.select("seq", F.col("resolved_id").alias("customer_id")))
         new_orders = placed.join(guest, "seq", "left").select(
             "id", "customer_id", "table_id", F.lit("pending").alias("status"), "notes", *stamps)
         new_reservations = booked.join(guest, "seq", "left").select(
@@ -355,7 +356,7 @@ class Replay:
             "id", "order_id", "menu_item_id", F.col("quantity").cast("int").alias("quantity"),
             F.col("price").alias("unit_price_at_order"), F.col("issued_at").alias("created_at"))
 
-        changes = cut_lineage(_union(self.order_asks, self.later_order_asks).filter("reason is null"))
+        changes = stored_step(_union(self.order_asks, self.later_order_asks).filter("reason is null"))
         payments = with_new_ids(changes.filter("kind = 'record_payment'"), t.payments, ["seq"]).select(
             "id", "order_id", F.col("total").cast("decimal(10,2)").alias("amount"),
             F.col("asked").alias("payment_method"), F.lit("completed").alias("payment_status"),
@@ -385,7 +386,7 @@ class Replay:
         touched = _union(changes.select("pos", "table_id"), moved.select("pos", "table_id"),
                          opened.select("pos", "table_id"), self.won.select("pos", "table_id"))
         closed = self.closing.select("pos", F.lit(True).alias("closed"))
-        last = cut_lineage(
+        last = stored_step(
             touched.join(self.log.select("pos", "issued_at"), "pos").join(closed, "pos", "left")
             .groupBy("table_id").agg(F.max(F.struct("pos", "issued_at", "closed")).alias("l"))
             .select("table_id", F.col("l.issued_at").alias("at"), F.col("l.closed").alias("closed")))

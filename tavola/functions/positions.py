@@ -38,13 +38,14 @@ def latest_before(queries: DataFrame, events: DataFrame, key: str, at: str,
             .select("_query.*", *[F.coalesce(v, f"_{v}")[v].alias(v) for v in values]))
 
 
-def rank_positions(df: DataFrame, at: str, out: str) -> DataFrame:
-    """Adds `out` = 1, 2, … in the order of `at`, which no two rows share."""
+def rank_positions(df: DataFrame, at: str, out: str, *groups: str) -> DataFrame:
+    """Adds `out` = 1, 2, … in the order of `at`, which no two rows share, within each group."""
     df = df.withColumn("_stretch", _stretch(at))
-    before = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    first = df.groupBy("_stretch").agg(F.count(F.lit(1)).alias("_n")).select(
-        "_stretch", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
-    within = Window.partitionBy("_stretch").orderBy(at)
-    return (df.join(first, "_stretch")
+    before = Window.partitionBy(*groups).orderBy("_stretch").rowsBetween(
+        Window.unboundedPreceding, -1)
+    first = df.groupBy(*groups, "_stretch").agg(F.count(F.lit(1)).alias("_n")).select(
+        *groups, "_stretch", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+    within = Window.partitionBy(*groups, "_stretch").orderBy(at)
+    return (df.join(first, [*groups, "_stretch"])
             .withColumn(out, (F.col("_first") + F.row_number().over(within)).cast("bigint"))
             .drop("_stretch", "_first"))

@@ -9,7 +9,7 @@ import pytest
 
 from conftest import STAMP, make_tables, request, ts
 from tavola import schema as S
-from tavola.plans.replay import replay_request_log
+from tavola.plans.replay import Replay, replay_request_log
 from tavola.sources.io import read_written
 from tavola.sources.storage import scratch_path
 
@@ -201,3 +201,18 @@ def test_equals_one_request_at_a_time(spark, seed, batches):
             tuple(r[c] for c in columns) for r in kept.values()}, name
     steps = after.order_status_history.orderBy("id").collect()
     assert [(r["order_id"], r["old_status"], r["new_status"]) for r in steps] == model.history
+
+
+def test_orders_for_one_free_table_are_settled_at_once(spark, monkeypatch):
+    """Only the first of them can be accepted, so no round is spent on the others."""
+    rounds = []
+    judge = Replay._later_changes
+    monkeypatch.setattr(Replay, "_later_changes", lambda self, won: (rounds.append(1), judge(self, won)))
+    body = json.dumps({"table_id": 1, "items": [{"menu_item_id": 1, "quantity": 1}]})
+    requests = [request(i, "POST", "/orders", body) for i in range(1, 6)]
+    t = make_tables(spark, categories=[(1, "Mains", STAMP)],
+                    menu_items=[(1, "Dish", Decimal("2.50"), 1, True, STAMP, STAMP)],
+                    restaurant_tables=[(1, 1, 4, "available", STAMP, STAMP)], api_requests=requests)
+    found = {r["seq"]: r["reason"] for r in Replay(t, t.api_requests).outcomes.collect()}
+    assert found == {1: None} | {i: "table_unavailable" for i in range(2, 6)}
+    assert len(rounds) == 1

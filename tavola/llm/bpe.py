@@ -264,7 +264,7 @@ class TextEncoder:
         known = self.known
         split = {w: self.v.split(w) for w in words if not w.isalpha()}
         plain = {p for ps in split.values() for p in ps} | (words - split.keys())
-        plain = [*(plain - known.keys())]
+        plain = [*plain.difference(known)]
         if plain:
             known.update(zip(plain, self.words.encode(plain)))
         known.update((w, b"".join([known[p] for p in ps])) for w, ps in split.items())

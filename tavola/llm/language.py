@@ -26,7 +26,8 @@ CLEAR_SCORE = 0.3
 WEIGHTS = 1 << 16
 NGRAM = 3
 CHUNK_BYTES = 2 << 20
-TRAINING_CHUNK_BYTES = 1 << 17
+#: Features are made for so much text at once, as they take many times its room.
+FEATURE_CHUNK_BYTES = 1 << 17
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[i for i in range(256) if i > 127 or chr(i).isalpha()]] = True
@@ -108,14 +109,19 @@ class Model:
 
     def label(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The main language's number and its mean probability over the words of each text."""
-        batch = TextBatch(texts, lower=True)
-        words, fixed, grams, word = word_features(batch)
-        if not len(words):
-            return np.zeros(batch.n, int), np.zeros(batch.n)
-        n = words.per_text(batch.n)
-        likely, _ = forward_backward(self.evidence(fixed, grams, word), np.cumsum(n) - n, n,
+        sizes, evidence = [np.zeros(0, int)], []
+        for part in chunks(texts, FEATURE_CHUNK_BYTES):
+            batch = TextBatch(part, lower=True)
+            words, fixed, grams, word = word_features(batch)
+            sizes.append(words.per_text(batch.n))
+            evidence.append(self.evidence(fixed, grams, word))
+        n = np.concatenate(sizes)
+        if not n.sum():
+            return np.zeros(len(n), int), np.zeros(len(n))
+        likely, _ = forward_backward(np.concatenate(evidence), np.cumsum(n) - n, n,
                                      np.exp(self.change))
-        mean = np.stack([np.bincount(words.text, p, batch.n) for p in likely.T], axis=1)
+        text = np.repeat(np.arange(len(n)), n)
+        mean = np.stack([np.bincount(text, p, len(n)) for p in likely.T], axis=1)
         mean /= np.maximum(n, 1)[:, None]
         return mean.argmax(axis=1), mean.max(axis=1)
 
@@ -127,7 +133,7 @@ def _training_features(texts: list[str]) -> tuple[np.ndarray, ...]:
     stays in the driver's memory while it trains.
     """
     parts = []
-    for part in chunks(pa.array(texts, pa.string()), TRAINING_CHUNK_BYTES):
+    for part in chunks(pa.array(texts, pa.string()), FEATURE_CHUNK_BYTES):
         batch = TextBatch(part, lower=True)
         words, fixed, grams, word = word_features(batch)
         parts.append((words.per_text(batch.n), fixed.astype(np.int32), grams.astype(np.int32),

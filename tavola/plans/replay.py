@@ -19,7 +19,7 @@ The tables are then built once, from all accepted requests.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -39,7 +39,7 @@ from tavola.plans.rows import update_rows
 from tavola.plans.seating_changes import refresh_tables
 from tavola.sources.io import read_written, write_changes
 from tavola.sources.requests import commands, contact_columns
-from tavola.sources.storage import stored_step
+from tavola.sources.storage import at_once, stored_step
 from tavola.sources.tables import Tables
 
 TOTAL = "decimal(20,2)"
@@ -72,9 +72,9 @@ class Replay:
                                                        "target_id", "v"))
         self.kinds = {r["kind"] for r in self.log.select("kind").distinct().collect()}
         self.places = self.t.api_requests.select("seq", "pos")
-        self._menu()
-        self._orders()
-        self._reservations()
+        _, carts, *_ = at_once(
+            self.t.spark, self._menu, self._carts, self._order_changes, self._reservations)
+        self._placing(carts)
         self._seating()
         self._settle()
 
@@ -126,11 +126,14 @@ class Replay:
                 .when(F.col("unavailable"), "item_unavailable").alias("item_reason"))
 
     # Orders
-    def _orders(self) -> None:
-        """Order requests of all kinds; those on stored orders are judged."""
-        v = F.col("v")
+    def _carts(self) -> DataFrame:
+        """Requests for new orders, with their carts and tables."""
         reqs = resolve_tables(order_requests(self.t), self.t).join(self.places, "seq")
-        reqs = self._for(reqs, "place_order")
+        return self._for(reqs, "place_order")
+
+    def _placing(self, reqs: DataFrame) -> None:
+        """Requests for new orders, judged by all but the state of their table."""
+        v = F.col("v")
         checks = self._cart_checks(reqs.filter(F.col("cart").isNotNull()))
         early = (F.when(F.col("cart").isNull(), "invalid_items")
                  .when(F.col("req_table_id").isNull() & F.col("req_table_number").isNull(),
@@ -141,6 +144,8 @@ class Replay:
             early.alias("early"), "item_reason", "total", "cart",
             F.when(is_object(v), _notes(v)).alias("notes"), *contact_columns(v)))
 
+    def _order_changes(self) -> None:
+        """Requests on orders that exist; those on stored orders are judged."""
         asked = F.when(F.col("kind") == "record_payment", self._asked("payment_method")) \
             .otherwise(self._asked("status"))
         asks = self._of(*ORDER_CHANGES).select(
@@ -248,15 +253,17 @@ class Replay:
         first = F.min(free).over(Window.partitionBy("table_id"))
         won = self._numbered(possible.withColumn("first", first).filter(
             "kind <> 'place_order' or pos = first"))
-        size = won.count()
+        size, _ = at_once(self.t.spark, won.count, partial(self._later_changes, won))
         while True:
-            self._later_changes(won)
             new = self._numbered(self._judge(won, possible).filter("reason is null"))
             was = won.select("pos", F.lit(True).alias("was"))
-            count, kept = new.join(was, "pos", "left").agg(F.count(F.lit(1)), F.count("was")).first()
-            if count == kept == size:
-                break
+            both = new.join(was, "pos", "left").agg(F.count(F.lit(1)), F.count("was"))
+            # The next round's changes are judged while the two rounds are compared.
+            (count, kept), _ = at_once(self.t.spark, both.first, partial(self._later_changes, new))
+            settled = count == kept == size
             won, size = new, count
+            if settled:
+                break
         self.won, self.judged = won, stored_step(self._judge(won, self.open))
 
     def _numbered(self, accepted: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ The tables are then built once, from all accepted requests.
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -253,17 +253,15 @@ class Replay:
         first = F.min(free).over(Window.partitionBy("table_id"))
         won = self._numbered(possible.withColumn("first", first).filter(
             "kind <> 'place_order' or pos = first"))
-        size, _ = at_once(self.t.spark, won.count, partial(self._later_changes, won))
+        size = won.count()
         while True:
+            self._later_changes(won)
             new = self._numbered(self._judge(won, possible).filter("reason is null"))
             was = won.select("pos", F.lit(True).alias("was"))
-            both = new.join(was, "pos", "left").agg(F.count(F.lit(1)), F.count("was"))
-            # The next round's changes are judged while the two rounds are compared.
-            (count, kept), _ = at_once(self.t.spark, both.first, partial(self._later_changes, new))
-            settled = count == kept == size
-            won, size = new, count
-            if settled:
+            count, kept = new.join(was, "pos", "left").agg(F.count(F.lit(1)), F.count("was")).first()
+            if count == kept == size:
                 break
+            won, size = new, count
         self.won, self.judged = won, stored_step(self._judge(won, self.open))
 
     def _numbered(self, accepted: DataFrame) -> DataFrame:
